@@ -15,5 +15,5 @@ def normalize_action(c: Column | str) -> Column:
     """Canonical maintenance action: runs of white space (including no-break
     spaces) become one space, the ends are trimmed and each word is capitalized."""
     col = F.col(c) if isinstance(c, str) else c
-    collapsed = F.regexp_replace(col, r"[\s ]+", " ")
+    collapsed = F.regexp_replace(col, r"[\s\u00A0]+", " ")
     return F.initcap(F.trim(collapsed))
