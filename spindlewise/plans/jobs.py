@@ -62,7 +62,7 @@ def _report(spark: SparkSession, run_dir: str, name: str, values: dict) -> None:
 
 def save_clean_readings(clean: DataFrame, path: str) -> None:
     """Write clean readings partitioned by day bucket, the layout merges expect."""
-    write_partitioned(clean.withColumn("day", day_bucket("ts")), path, "day")
+    write_partitioned(clean.withColumn("day", day_bucket("ts")), path, "day", ["machine_id", "ts"])
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -443,3 +443,24 @@ def alert_components(spark: SparkSession, base: str) -> DataFrame:
                                     component_hierarchy(spark, base))
 
 
+
+
+# ------------------------------------------------------------ late batches
+
+
+def merge_reading_batch(spark: SparkSession, clean_table: str, batch_raw: DataFrame, quarantine_path: str) -> dict:
+    """Merge a batch of raw readings into the saved clean table in place.
+
+    Bad batch rows go to ``quarantine_path``; good rows replace a stored
+    reading of the same (machine_id, ts) only when delivered later (then
+    larger reading_id); new keys are inserted; nothing is deleted. Re-running
+    the same batch leaves the table unchanged.
+    """
+    from spindlewise.operators.upsert import merge_into
+
+    split = validate_telemetry(batch_raw)
+    split.rejected.write.mode("overwrite").parquet(quarantine_path)
+    updates = dedupe_readings(split.good).withColumn("day", day_bucket("ts"))
+    merge_into(spark, clean_table, updates, ["machine_id", "ts"], ["received_at", "reading_id"],
+               CLEAN_READING_COLUMNS, "day", CLEAN_TABLE_SCHEMA)
+    return {"rejected": spark.read.parquet(quarantine_path).count()}
