@@ -464,3 +464,33 @@ def merge_reading_batch(spark: SparkSession, clean_table: str, batch_raw: DataFr
     merge_into(spark, clean_table, updates, ["machine_id", "ts"], ["received_at", "reading_id"],
                CLEAN_READING_COLUMNS, "day", CLEAN_TABLE_SCHEMA)
     return {"rejected": spark.read.parquet(quarantine_path).count()}
+
+
+# ------------------------------------------------------------- data quality
+
+
+def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows each ingest rejects, per table and reason."""
+    parts = [
+        validate_telemetry(inputs.table(spark, base, "telemetry")).rejected.select(
+            F.lit("telemetry").alias("table_name"), "reason"),
+        validate_labels(inputs.table(spark, base, "overheat_labels")).rejected.select(
+            F.lit("overheat_labels").alias("table_name"), "reason"),
+        validate_work_orders(inputs.table(spark, base, "maintenance_log")).rejected.select(
+            F.lit("maintenance_log").alias("table_name"), "reason"),
+    ]
+    rejected = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rejected.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def daily_machine_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Per machine and day: mean and largest overheat probability from the sensor
+    states under the expert network, and how many readings were flagged."""
+    states = discretize(inputs.readings(spark, base))
+    scored = bayes.with_posteriors(states, bayes.EXPERT_NETWORK)
+    return scored.groupBy("machine_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("p_overheat").alias("mean_p_overheat"),
+        F.max("p_overheat").alias("max_p_overheat"),
+        F.count_if(F.col("p_overheat") >= 0.5).alias("flagged"),
+    )

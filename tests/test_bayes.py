@@ -124,3 +124,15 @@ def test_fit_is_oriented_and_at_least_as_good_as_random_starts():
         assert ll >= bayes.log_likelihood(other, patterns) - 1e-6 * 30000
     back = bayes.network_from_rows(bayes.network_rows(net))
     assert back == net
+
+
+def test_daily_machine_risk_agrees_with_scores(spark):
+    from pyspark.sql import functions as F
+
+    from spindlewise.plans import jobs
+    from tests.conftest import data_dir
+
+    risk = jobs.daily_machine_risk(spark, data_dir())
+    scored = jobs.score_overheat_risk(spark, data_dir())
+    assert risk.agg(F.sum("readings")).first()[0] == scored.count()
+    assert risk.agg(F.sum("flagged")).first()[0] == scored.filter("flag").count()

@@ -98,3 +98,20 @@ def test_prefix_load_stops_at_first_unreadable(spark):
     assert [r.work_order_id for r in prefix_work_orders(_orders(spark, rows)).collect()] == [1]
     clean = rows[:1] + [rows[2]]
     assert sorted(r.work_order_id for r in prefix_work_orders(_orders(spark, clean)).collect()) == [1, 3]
+
+
+def test_quarantine_report_counts_rejections(spark):
+    from spindlewise.plans import jobs
+    from tests.conftest import data_dir
+
+    report = {(r.table_name, r.reason): r.rows for r in jobs.quarantine_report(spark, data_dir()).collect()}
+    raw = read_table_for(spark, "telemetry")
+    assert sum(v for (t, _), v in report.items() if t == "telemetry") == validate_telemetry(raw).rejected.count()
+    assert all(v > 0 for v in report.values())
+
+
+def read_table_for(spark, name):
+    from spindlewise.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    return read_table(spark, data_dir(), name)
