@@ -92,3 +92,77 @@ work_orders AS (
   SELECT work_order_id, performed_at, machine_id, action, duration, success, technician, notes
   FROM wo_checked WHERE NOT unreadable
 ),
+-- knowledge graph and network
+class_t AS (
+  SELECT 'http://example.org/factory#' || c AS subject, 'rdf:type' AS predicate, 'owl:Class' AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype
+  FROM (SELECT unnest(['Component', 'FailureCause', 'Symptom', 'Procedure']) AS c)
+),
+component_t AS (
+  SELECT DISTINCT * FROM (
+    SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END) AS subject, 'rdf:type' AS predicate, 'http://example.org/factory#Component' AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype FROM components
+    UNION ALL SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END), 'rdfs:label', name, true, NULL FROM components WHERE name IS NOT NULL
+    UNION ALL SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END), 'http://example.org/factory#partOf', (CASE WHEN parent_component IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(parent_component, ' ', '_')), '%2F', '/') END), false, NULL FROM components WHERE parent_component IS NOT NULL)
+),
+cause_t AS (
+  SELECT DISTINCT * FROM (
+    SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END) AS subject, 'rdf:type' AS predicate, 'http://example.org/factory#FailureCause' AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype FROM causes
+    UNION ALL SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END), 'rdfs:label', name, true, NULL FROM causes WHERE name IS NOT NULL)
+),
+symptom_t AS (
+  SELECT DISTINCT * FROM (
+    SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END) AS subject, 'rdf:type' AS predicate, 'http://example.org/factory#Symptom' AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype FROM symptoms
+    UNION ALL SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END), 'rdfs:label', name, true, NULL FROM symptoms WHERE name IS NOT NULL)
+),
+relation_t AS (
+  SELECT DISTINCT (CASE WHEN subj IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(subj, ' ', '_')), '%2F', '/') END) AS subject, 'http://example.org/factory#' || pred AS predicate, (CASE WHEN obj IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(obj, ' ', '_')), '%2F', '/') END) AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype
+  FROM relations WHERE pred IS NOT NULL AND obj IS NOT NULL
+),
+literal_t AS (
+  SELECT procedure_id, 'cost' AS attribute, spare_parts_cost_eur AS value, CAST(spare_parts_cost_eur AS VARCHAR) AS lexical, 'xsd:float' AS datatype
+  FROM procedures WHERE spare_parts_cost_eur IS NOT NULL
+  UNION ALL SELECT procedure_id, 'effort', effort_h, CAST(effort_h AS VARCHAR), 'xsd:float' FROM procedures WHERE effort_h IS NOT NULL
+  UNION ALL SELECT procedure_id, 'risk', risk_rating,
+    CASE WHEN risk_rating = floor(risk_rating) THEN CAST(CAST(risk_rating AS BIGINT) AS VARCHAR) ELSE CAST(risk_rating AS VARCHAR) END,
+    CASE WHEN risk_rating = floor(risk_rating) THEN 'xsd:integer' ELSE 'xsd:float' END
+  FROM procedures WHERE risk_rating IS NOT NULL
+),
+procedure_t AS (
+  SELECT DISTINCT * FROM (
+    SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END) AS subject, 'rdf:type' AS predicate, 'http://example.org/factory#Procedure' AS object, false AS is_literal, CAST(NULL AS VARCHAR) AS datatype FROM procedures
+    UNION ALL SELECT (CASE WHEN p.name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(p.name, ' ', '_')), '%2F', '/') END), 'http://example.org/factory#' || l.attribute, l.lexical, true, l.datatype
+      FROM procedures p JOIN literal_t l USING (procedure_id)
+    UNION ALL SELECT (CASE WHEN name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(name, ' ', '_')), '%2F', '/') END), 'http://example.org/factory#mitigates', (CASE WHEN mitigates_cause IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(mitigates_cause, ' ', '_')), '%2F', '/') END), false, NULL FROM procedures WHERE mitigates_cause IS NOT NULL)
+),
+graph AS (
+  SELECT * FROM class_t UNION SELECT * FROM component_t UNION SELECT * FROM cause_t UNION SELECT * FROM symptom_t
+  UNION SELECT * FROM relation_t UNION SELECT * FROM procedure_t
+),
+pfc AS (
+  SELECT DISTINCT c.name AS cause, m.subject AS procedure, cost.v AS cost, effort.v AS effort, risk.v AS risk
+  FROM (SELECT DISTINCT name FROM causes WHERE name IS NOT NULL) c
+  JOIN graph m ON m.predicate = 'http://example.org/factory#mitigates' AND m.object = (CASE WHEN c.name IS NULL THEN 'Unknown' ELSE 'http://example.org/factory#' || replace(url_encode(replace(c.name, ' ', '_')), '%2F', '/') END)
+  LEFT JOIN (SELECT subject, CAST(object AS DOUBLE) AS v FROM graph WHERE predicate = 'http://example.org/factory#cost' AND is_literal) cost ON cost.subject = m.subject
+  LEFT JOIN (SELECT subject, CAST(object AS DOUBLE) AS v FROM graph WHERE predicate = 'http://example.org/factory#effort' AND is_literal) effort ON effort.subject = m.subject
+  LEFT JOIN (SELECT subject, CAST(object AS DOUBLE) AS v FROM graph WHERE predicate = 'http://example.org/factory#risk' AND is_literal) risk ON risk.subject = m.subject
+),
+ranked AS (
+  SELECT cause, CAST(row_number() OVER (PARTITION BY cause ORDER BY cost ASC NULLS LAST, effort ASC NULLS LAST,
+                                         risk ASC NULLS LAST, procedure) AS INTEGER) AS rank,
+    procedure, cost, effort, risk
+  FROM pfc
+),
+effects AS (
+  SELECT r.subject AS cause, r.predicate, r.object AS effect,
+    (SELECT min(substr(t.object, 28)) FROM graph t WHERE t.subject = r.object AND t.predicate = 'rdf:type'
+       AND t.object IN ('http://example.org/factory#Component', 'http://example.org/factory#FailureCause', 'http://example.org/factory#Symptom', 'http://example.org/factory#Procedure')) AS effect_class
+  FROM relation_t r
+  WHERE EXISTS (SELECT 1 FROM graph t WHERE t.subject = r.subject AND t.predicate = 'rdf:type' AND t.object = 'http://example.org/factory#FailureCause')
+),
+labelled_post AS (
+  SELECT machine_id, ts, overheat, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j100 + j101 + j110 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_bearing, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j010 + j011 + j110 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_filter, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j001 + j011 + j101 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_overheat
+  FROM (SELECT *, 0.6664::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 0 THEN 1.0 ELSE 0.0 END) AS j000, 0.013600000000000001::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 1 THEN 1.0 ELSE 0.0 END) AS j001, 0.036000000000000004::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 0 THEN 1.0 ELSE 0.0 END) AS j010, 0.08399999999999999::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 1 THEN 1.0 ELSE 0.0 END) AS j011, 0.068::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 0 THEN 1.0 ELSE 0.0 END) AS j100, 0.10200000000000001::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 1 THEN 1.0 ELSE 0.0 END) AS j101, 0.0015000000000000013::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 0 THEN 1.0 ELSE 0.0 END) AS j110, 0.028499999999999998::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * (CASE WHEN overheat IS NULL OR overheat = 1 THEN 1.0 ELSE 0.0 END) AS j111 FROM labelled_states)
+),
+sensor_post AS (
+  SELECT machine_id, ts, vibration_state, coolant_state, temp_state, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j100 + j101 + j110 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_bearing, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j010 + j011 + j110 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_filter, CASE WHEN (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) > 0 THEN (j001 + j011 + j101 + j111) / (j000 + j001 + j010 + j011 + j100 + j101 + j110 + j111) END AS p_overheat
+  FROM (SELECT *, 0.6664::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * 1.0 AS j000, 0.013600000000000001::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * 1.0 AS j001, 0.036000000000000004::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * 1.0 AS j010, 0.08399999999999999::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.1::DOUBLE ELSE 0.9::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * 1.0 AS j011, 0.068::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * 1.0 AS j100, 0.10200000000000001::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * 1.0 AS j101, 0.0015000000000000013::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.05::DOUBLE ELSE 0.95::DOUBLE END) * 1.0 AS j110, 0.028499999999999998::DOUBLE * (CASE WHEN vibration_state IS NULL THEN 1.0 WHEN vibration_state = 'high' THEN 0.85::DOUBLE ELSE 0.15000000000000002::DOUBLE END) * (CASE WHEN coolant_state IS NULL THEN 1.0 WHEN coolant_state = 'low' THEN 0.9::DOUBLE ELSE 0.09999999999999998::DOUBLE END) * (CASE WHEN temp_state IS NULL THEN 1.0 WHEN temp_state = 'high' THEN 0.95::DOUBLE ELSE 0.050000000000000044::DOUBLE END) * 1.0 AS j111 FROM states)
+),
