@@ -63,20 +63,22 @@ def repair_cost_by_cause(cause_names: DataFrame, procedures: DataFrame) -> DataF
 
 def procedures_for_cause(triples: DataFrame, causes: DataFrame, base: str = BASE_NAMESPACE) -> DataFrame:
     """Per cause name, the procedure nodes with a ``mitigates`` triple to its
-    identifier, with every combination of their cost, effort and risk literals."""
+    identifier, with every combination of their cost, effort and risk literals.
+
+    One pass over the graph gathers, per node, the causes it mitigates and its
+    literal values (a handful per node); the combinations are then exploded.
+    """
+    wanted = [base + p for p in ("mitigates", "cost", "effort", "risk")]
+    per_node = triples.filter(F.col("predicate").isin(wanted)).groupBy(F.col("subject").alias("procedure")).agg(
+        F.collect_set(F.when(F.col("predicate") == base + "mitigates", F.col("object"))).alias("_targets"),
+        *[F.collect_set(F.when((F.col("predicate") == base + a) & F.col("is_literal"),
+                               F.col("object").cast("double"))).alias(f"_{a}") for a in ("cost", "effort", "risk")],
+    ).filter(F.size("_targets") > 0)
     names = causes.filter(F.col("name").isNotNull()).select(
         F.col("name").alias("cause"), entity_uri("name", base).alias("_uri")).distinct()
-    mitigates = triples.filter(F.col("predicate") == base + "mitigates").select(
-        F.col("subject").alias("procedure"), F.col("object").alias("_uri"))
-    matched = names.join(mitigates, "_uri").select("cause", "procedure").distinct()
-
-    def literal(attr: str) -> DataFrame:
-        return triples.filter(F.col("predicate") == base + attr).select(
-            F.col("subject").alias("procedure"), F.col("object").cast("double").alias(attr)).distinct()
-
-    out = matched
-    for attr in ("cost", "effort", "risk"):
-        out = out.join(literal(attr), "procedure", "left")
+    out = per_node.select("procedure", F.explode("_targets").alias("_uri"), "_cost", "_effort", "_risk").join(names, "_uri")
+    for a in ("cost", "effort", "risk"):
+        out = out.withColumn(a, F.explode_outer(f"_{a}"))
     return out.select("cause", "procedure", "cost", "effort", "risk")
 
 
