@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewise.functions.time import MICROS_PER_HOUR, day_bucket, epoch_micros, hour_bucket, seconds_between
+from spindlewise.operators.ranking import with_global_row_number
 
 
 def fleet_daily_summary(readings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -31,13 +32,14 @@ def fleet_daily_summary(readings: DataFrame, labels: DataFrame) -> DataFrame:
 def overheat_rate_by_machine(labelled: DataFrame) -> DataFrame:
     """Machines ranked by overheat share (ties: more labels, then machine id).
 
-    The ranking window runs over one row per machine, never over readings.
+    The rank is a distributed global row number over one row per machine.
     """
     per = labelled.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("labelled"), F.sum("overheat").cast("long").alias("overheats"))
     per = per.withColumn("rate", F.col("overheats") / F.col("labelled"))
-    w = Window.orderBy(F.col("rate").desc(), F.col("labelled").desc(), F.col("machine_id").asc())
-    return per.withColumn("rank", F.row_number().over(w))
+    order = [F.col("rate").desc(), F.col("labelled").desc(), F.col("machine_id").asc()]
+    return with_global_row_number(per, order, "rank").select(
+        "machine_id", "labelled", "overheats", "rate", "rank")
 
 
 def overheat_rate_by_hour(labelled: DataFrame) -> DataFrame:
