@@ -79,14 +79,25 @@ def validate_telemetry(raw: DataFrame) -> Split:
     return Split(good, rejected)
 
 
-def dedupe_readings(good: DataFrame) -> DataFrame:
-    """One reading per (machine_id, ts): latest received_at, then largest reading_id."""
-    return _keep_latest(good, ["machine_id", "ts"], ["received_at", "reading_id"], CLEAN_READING_COLUMNS)
+def reading_columns(measures: list[str] = MEASURES) -> list[str]:
+    """Columns of clean readings that carry only ``measures``."""
+    return ["machine_id", "ts", *measures, "received_at", "reading_id"]
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def dedupe_readings(good: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """One reading per (machine_id, ts): latest received_at, then largest reading_id.
+
+    Only ``measures`` travel through the shuffle (and are read from the scan):
+    Spark cannot prune fields out of the aggregated struct, so a job that
+    needs fewer measures names them here. Rows equal in reading_id are copies,
+    so the winner does not depend on the measures carried.
+    """
+    return _keep_latest(good, ["machine_id", "ts"], ["received_at", "reading_id"], reading_columns(measures))
+
+
+def clean_readings(raw: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """The clean readings: validated, normalized, one per machine and instant."""
-    return dedupe_readings(validate_telemetry(raw).good)
+    return dedupe_readings(validate_telemetry(raw).good, measures)
 
 
 def telemetry_counts(raw: DataFrame, split: Split, clean: DataFrame) -> dict[str, int]:

@@ -24,7 +24,7 @@ from spindlewise.functions.parse import (
 from spindlewise.functions.time import day_bucket
 from spindlewise.operators import bayes, graph, knowledge, maintenance, profile, reports
 from spindlewise.operators.classifier import area_under_roc, score, train_classifier
-from spindlewise.operators.features import DEFAULT_CUTS, discretize
+from spindlewise.operators.features import DEFAULT_CUTS
 from spindlewise.operators.ingest import (
     CLEAN_READING_COLUMNS,
     WORK_ORDER_COLUMNS,
@@ -155,13 +155,13 @@ def merge_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discretize_readings(spark: SparkSession, base: str) -> DataFrame:
-    return discretize(inputs.readings(spark, base)).select(
+    return inputs.reading_states(spark, base).select(
         "machine_id", "ts", "vibration_state", "coolant_state", "temp_state")
 
 
 def fit_discretization_cuts(spark: SparkSession, base: str) -> DataFrame:
-    clean = inputs.readings(spark, base)
     sensors = [c.sensor for c in DEFAULT_CUTS]
+    clean = inputs.readings(spark, base, sensors)
     entries = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in sensors])
     long = clean.select(F.inline(entries))
     cuts = exact_quantiles(long, "sensor", "value", [0.1, 0.5, 0.9])
@@ -188,7 +188,7 @@ def score_overheat_risk(spark: SparkSession, base: str) -> DataFrame:
     """Overheat probability of every clean reading from its sensor states alone;
     the scored readings are saved."""
     run = new_run_dir(spark, "score_overheat_risk")
-    states = discretize(inputs.readings(spark, base))
+    states = inputs.reading_states(spark, base)
     scored = bayes.with_posteriors(states, bayes.EXPERT_NETWORK).select(
         "machine_id", "ts", "vibration_state", "coolant_state", "temp_state", "p_overheat",
         (F.col("p_overheat") >= 0.5).alias("flag"))
@@ -249,7 +249,7 @@ def train_overheat_network(spark: SparkSession, base: str) -> DataFrame:
 def score_with_trained_network(spark: SparkSession, base: str) -> DataFrame:
     cpt = train_overheat_network(spark, base)
     net = bayes.network_from_rows(cpt.collect())
-    states = discretize(inputs.readings(spark, base))
+    states = inputs.reading_states(spark, base)
     post = bayes.with_posteriors(states, net)
     cause, prob = bayes.likelier_cause(F.col("p_bearing"), F.col("p_filter"))
     return post.select("machine_id", "ts", "p_overheat", cause.alias("cause"), prob.alias("probability"))
@@ -371,11 +371,11 @@ def dangling_references(spark: SparkSession, base: str) -> DataFrame:
 
 
 def maintenance_context(spark: SparkSession, base: str) -> DataFrame:
-    return maintenance.maintenance_context(inputs.readings(spark, base), inputs.work_orders(spark, base))
+    return maintenance.maintenance_context(inputs.readings(spark, base, []), inputs.work_orders(spark, base))
 
 
 def maintenance_effect(spark: SparkSession, base: str) -> DataFrame:
-    return maintenance.maintenance_effect(inputs.readings(spark, base), inputs.work_orders(spark, base))
+    return maintenance.maintenance_effect(inputs.readings(spark, base, maintenance.SENSORS), inputs.work_orders(spark, base))
 
 
 def maintenance_success(spark: SparkSession, base: str) -> DataFrame:
@@ -387,30 +387,31 @@ def repeat_bearing_replacements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tool_wear_at_change(spark: SparkSession, base: str) -> DataFrame:
-    return maintenance.tool_wear_at_change(inputs.readings(spark, base), inputs.work_orders(spark, base))
+    return maintenance.tool_wear_at_change(inputs.readings(spark, base, ["tool_wear"]), inputs.work_orders(spark, base))
 
 
 # --------------------------------------------------------------- reports
 
 
 def fleet_daily_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.fleet_daily_summary(inputs.readings(spark, base), inputs.labels(spark, base))
+    return reports.fleet_daily_summary(
+        inputs.readings(spark, base, ["spindle_temp", "vibration_rms", "coolant_flow"]), inputs.labels(spark, base))
 
 
 def overheat_rate_by_machine(spark: SparkSession, base: str) -> DataFrame:
-    return reports.overheat_rate_by_machine(inputs.labelled(spark, base))
+    return reports.overheat_rate_by_machine(inputs.labelled(spark, base, []))
 
 
 def overheat_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    return reports.overheat_rate_by_hour(inputs.labelled(spark, base))
+    return reports.overheat_rate_by_hour(inputs.labelled(spark, base, ["ambient_temp"]))
 
 
 def overheat_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return reports.overheat_rollup(inputs.labelled(spark, base))
+    return reports.overheat_rollup(inputs.labelled(spark, base, []))
 
 
 def overheat_episodes(spark: SparkSession, base: str) -> DataFrame:
-    return reports.overheat_episodes(inputs.labelled(spark, base))
+    return reports.overheat_episodes(inputs.labelled(spark, base, ["spindle_temp"]))
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
@@ -418,23 +419,27 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rolling_temperature_mean(spark: SparkSession, base: str) -> DataFrame:
-    return reports.rolling_mean(inputs.readings(spark, base), "spindle_temp", 1)
+    return reports.rolling_mean(inputs.readings(spark, base, ["spindle_temp"]), "spindle_temp", 1)
+
+
+# Sensors of the outlier and dashboard quantile reports.
+OUTLIER_SENSORS = ["spindle_temp", "vibration_rms"]
 
 
 def sensor_outliers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sensor_outliers(inputs.readings(spark, base), ["spindle_temp", "vibration_rms"])
+    return reports.sensor_outliers(inputs.readings(spark, base, OUTLIER_SENSORS), OUTLIER_SENSORS)
 
 
 def approx_sensor_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_sensor_quantiles(inputs.readings(spark, base), ["spindle_temp", "vibration_rms"])
+    return reports.approx_sensor_quantiles(inputs.readings(spark, base, OUTLIER_SENSORS), OUTLIER_SENSORS)
 
 
 def approx_active_machines(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_active_machines(inputs.readings(spark, base), inputs.labels(spark, base))
+    return reports.approx_active_machines(inputs.readings(spark, base, []), inputs.labels(spark, base))
 
 
 def symptom_alerts(spark: SparkSession, base: str) -> DataFrame:
-    states = discretize(inputs.readings(spark, base))
+    states = inputs.reading_states(spark, base)
     return reports.symptom_alerts(states, inputs.table(spark, base, "symptoms"))
 
 
@@ -486,7 +491,7 @@ def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
 def daily_machine_risk(spark: SparkSession, base: str) -> DataFrame:
     """Per machine and day: mean and largest overheat probability from the sensor
     states under the expert network, and how many readings were flagged."""
-    states = discretize(inputs.readings(spark, base))
+    states = inputs.reading_states(spark, base)
     scored = bayes.with_posteriors(states, bayes.EXPERT_NETWORK)
     return scored.groupBy("machine_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
