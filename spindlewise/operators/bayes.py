@@ -194,21 +194,25 @@ def _joint(net: Network) -> np.ndarray:
     pv = np.where(_V == 1, vh, 1 - vh)
     cl = np.array(net.coolant_low)[_F]
     pc = np.where(_C == 1, cl, 1 - cl)
-    oh = np.array([net.overheat[(b, f)] for b, f in zip(_B, _F)])
+    oh = np.array([[net.overheat[(0, 0)], net.overheat[(0, 1)]],
+                   [net.overheat[(1, 0)], net.overheat[(1, 1)]]])[_B, _F]
     po = np.where(_O == 1, oh, 1 - oh)
     th = np.array(net.temp_high)[_O]
     pt = np.where(_T == 1, th, 1 - th)
     return pb * pf * pv * pc * po * pt
 
 
-def log_likelihood(net: Network, patterns: list[tuple]) -> float:
-    """Natural-log likelihood of all pattern counts under ``net``."""
-    mask, weights = _evidence_mask(patterns)
+def _masked_log_likelihood(net: Network, mask: np.ndarray, weights: np.ndarray) -> float:
     evidence = mask @ _joint(net)
     with np.errstate(divide="ignore"):
         return float(np.sum(weights * np.log(evidence)))
 
 
+def log_likelihood(net: Network, patterns: list[tuple]) -> float:
+    """Natural-log likelihood of all pattern counts under ``net``."""
+    return _masked_log_likelihood(net, *_evidence_mask(patterns))
+
+
 FREE_ALL = frozenset({"bearing", "filter", "vibration_high", "coolant_low", "overheat", "temp_high"})
 
 
@@ -252,10 +256,10 @@ def run_em(net: Network, patterns: list[tuple], rounds: int | None = None, free=
     mask, weights = _evidence_mask(patterns)
     n = max(weights.sum(), 1.0)
     trace: list[float] = []
-    prev = log_likelihood(net, patterns)
+    prev = _masked_log_likelihood(net, mask, weights)
     for i in range(rounds if rounds is not None else max_rounds):
         net = em_step(net, mask, weights, free)
-        ll = log_likelihood(net, patterns)
+        ll = _masked_log_likelihood(net, mask, weights)
         trace.append(ll)
         if rounds is None and (ll - prev) / n < tol:
             break
