@@ -221,6 +221,22 @@ def diagnose_overheats(spark: SparkSession, base: str) -> DataFrame:
         "machine_id", "ts", "cause", "probability", "procedure", "procedure_name", "cost")
 
 
+def cause_posterior_by_machine(spark: SparkSession, base: str) -> DataFrame:
+    """Per machine and month: labelled overheats, the mean posterior of each hidden
+    cause over them under the expert network, and how many each cause explains
+    better, to point preventive work (bearings or coolant filters) at machines."""
+    hot = inputs.labelled_states(spark, base).filter(F.col("overheat") == 1)
+    post = bayes.with_posteriors(hot, bayes.EXPERT_NETWORK, overheat_col="overheat")
+    cause, _ = bayes.likelier_cause(F.col("p_bearing"), F.col("p_filter"))
+    return post.groupBy("machine_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("overheats"),
+        F.avg("p_bearing").alias("mean_p_bearing"),
+        F.avg("p_filter").alias("mean_p_filter"),
+        F.count_if(cause == bayes.BEARING).alias("bearing_likelier"),
+        F.count_if(cause == bayes.FILTER).alias("filter_likelier"),
+    )
+
+
 def anchored_network_fit(spark: SparkSession, base: str, rounds: int = 50) -> DataFrame:
     """EM for the cause priors, overheat and temperature tables, with the sensor
     tables held at expert values, from a fixed start for a fixed number of rounds."""
