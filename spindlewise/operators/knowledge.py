@@ -117,6 +117,7 @@ def component_hierarchy(components: DataFrame, checkpoint_every: int = 4, max_de
                          F.lit(1).alias("depth"))
     found = cut_lineage(found)
     frontier = found
+    cached: list[DataFrame] = []
     depth = 1
     while depth < max_depth:
         step = (
@@ -126,14 +127,26 @@ def component_hierarchy(components: DataFrame, checkpoint_every: int = 4, max_de
             .join(found.select("component", "ancestor"), ["component", "ancestor"], "left_anti")
             .withColumn("depth", F.lit(depth + 1))
         )
-        step = cut_lineage(step) if depth % checkpoint_every == 0 else step.persist()
+        if depth % checkpoint_every == 0:
+            step = cut_lineage(step)
+        else:
+            step = step.persist()
+            cached.append(step)
         if step.isEmpty():
             break
         found = found.unionByName(step)
         if depth % checkpoint_every == 0:
             found = cut_lineage(found)
+            # The checkpoint holds every earlier round; their cached copies can go.
+            for df in cached:
+                df.unpersist()
+            cached = []
         frontier = step
         depth += 1
+    if cached:
+        found = cut_lineage(found)
+        for df in cached:
+            df.unpersist()
     cyclic = found.filter(F.col("component") == F.col("ancestor")).select(
         "component", F.lit(True).alias("on_cycle"))
     return found.join(cyclic, "component", "left").select(
