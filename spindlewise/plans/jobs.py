@@ -38,7 +38,7 @@ from spindlewise.operators.ingest import (
 from spindlewise.operators.quantiles import exact_quantiles
 from spindlewise.operators.upsert import write_partitioned
 from spindlewise.plans import inputs
-from spindlewise.session import new_run_dir
+from spindlewise.session import cut_lineage, new_run_dir
 from spindlewise.sources.tables import MEASURES
 
 log = logging.getLogger(__name__)
@@ -278,7 +278,9 @@ def train_overheat_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Train on readings before April 2026, score the rest; save the model and
     report the area under the ROC curve on the scored readings."""
     run = new_run_dir(spark, "train_overheat_classifier")
-    data = inputs.labelled(spark, base)
+    # Training makes many passes over its input; they read the saved rows
+    # instead of repeating the scan, de-duplication and join each time.
+    data = cut_lineage(inputs.labelled(spark, base))
     split = F.lit(CLASSIFIER_SPLIT).cast("timestamp_ntz")
     model = train_classifier(data.filter(F.col("ts") < split))
     model.write().save(f"{run}/model")
