@@ -1,17 +1,17 @@
 """Validation, normalization and de-duplication of the raw machine tables.
 
 Every ingest splits its input into good rows and a quarantine set with a
-reason, then keeps one row per natural key. The keep-one step is a grouped
-``max`` over a struct that starts with the ordering fields, so it is a plain
-aggregation (partial on the map side) and the result does not depend on row
-order or partitioning.
+reason, then keeps one row per natural key. The keep-one step ranks each key's
+rows by the ordering fields (then the other columns) and keeps the first;
+Spark applies that limit per task before the shuffle, and the result does not
+depend on row order or partitioning.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewise.functions.parse import (
@@ -40,14 +40,15 @@ class Split:
 def _keep_latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order`` tuple.
 
-    ``max(struct(order..., payload...))`` compares the ordering fields first,
-    so equal-order rows are broken by the payload itself and exact repeats
-    collapse to one row.
+    Rows equal in ``order`` are ranked by the remaining columns, so the pick
+    never depends on row order and exact repeats collapse to one row. As a
+    ``row_number() = 1`` filter, Spark keeps only the best row per key in each
+    task before the shuffle, so a large group of copies shrinks on the map side.
     """
-    payload = [c for c in columns if c not in keys]
-    best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                          *[F.col(c) for c in payload])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*columns)
+    payload = [c for c in columns if c not in keys and c not in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(
+        *[F.col(c).desc_nulls_last() for c in order + payload]))
+    return df.select(*columns).withColumn("_rank", rank).filter(F.col("_rank") == 1).select(*columns)
 
 
 # ---------------------------------------------------------------- telemetry
