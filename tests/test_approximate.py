@@ -38,3 +38,20 @@ def test_active_machines_close_to_exact(spark):
     for day, (m, h) in exact.items():
         for got, want in zip(approx[day], (m, h)):
             assert got == want if want < 20 else abs(got - want) <= 0.05 * want
+
+
+def test_active_machines_within_five_percent_for_large_fleets(spark):
+    # Built fleet: day d has 1000 * (d + 1) machines reporting, every third one overheating.
+    readings = spark.range(0, 4).selectExpr("id AS d").selectExpr(
+        "d", "explode(sequence(0, 1000 * (d + 1) - 1)) AS m").selectExpr(
+        "concat('MILL-', m) AS machine_id",
+        "timestamp_ntz'2026-05-01 08:00:00' + make_dt_interval(CAST(d AS INT), 0, CAST(m % 600 AS INT), 0) AS ts",
+        "m")
+    labels = readings.filter("m % 3 = 0").selectExpr("machine_id", "ts", "1 AS overheat")
+    got = {r.day.day: (r.machines, r.hot_machines)
+           for r in reports.approx_active_machines(readings.drop("m"), labels).collect()}
+    for d in range(4):
+        machines = 1000 * (d + 1)
+        hot = (machines + 2) // 3
+        assert abs(got[1 + d][0] - machines) <= 0.05 * machines
+        assert abs(got[1 + d][1] - hot) <= 0.05 * hot
