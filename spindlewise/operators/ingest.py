@@ -37,7 +37,7 @@ class Split:
     rejected: DataFrame
 
 
-def _keep_latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+def keep_latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order`` tuple.
 
     Rows equal in ``order`` are ranked by the remaining columns, so the pick
@@ -93,7 +93,7 @@ def dedupe_readings(good: DataFrame, measures: list[str] = MEASURES) -> DataFram
     needs fewer measures names them here. Rows equal in reading_id are copies,
     so the winner does not depend on the measures carried.
     """
-    return _keep_latest(good, ["machine_id", "ts"], ["received_at", "reading_id"], reading_columns(measures))
+    return keep_latest(good, ["machine_id", "ts"], ["received_at", "reading_id"], reading_columns(measures))
 
 
 def clean_readings(raw: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
@@ -134,7 +134,7 @@ def validate_labels(raw: DataFrame) -> Split:
 
 def resolve_labels(good: DataFrame) -> DataFrame:
     """One label per (machine_id, ts): latest labelled_at; on a tie, 1 wins."""
-    return _keep_latest(good, ["machine_id", "ts"], ["labelled_at", "overheat"], LABEL_COLUMNS)
+    return keep_latest(good, ["machine_id", "ts"], ["labelled_at", "overheat"], LABEL_COLUMNS)
 
 
 def clean_labels(raw: DataFrame) -> DataFrame:
