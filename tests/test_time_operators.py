@@ -107,3 +107,28 @@ def test_tool_wear_and_repeat_bearing(spark):
     pairs = {(r.work_order_id, r.next_work_order_id, r.gap_hours)
              for r in maintenance.repeat_bearing_replacements(orders).collect()}
     assert pairs == {(3, 4, 14 * 24.0)}
+
+
+def test_maintenance_context_matches_brute_force_for_a_dominant_machine(spark):
+    rng = random.Random(5)
+    start = T(2026, 1, 1)
+    # Machine "BIG" carries most readings; its work orders are days apart, some on one instant.
+    readings = [("BIG" if rng.random() < 0.8 else rng.choice(["A", "B"]),
+                 start + dt.timedelta(minutes=rng.randrange(60 * 24 * 40)), 1.0, None) for _ in range(600)]
+    readings = list({(m, ts): (m, ts, v, w) for m, ts, v, w in readings}.values())
+    orders = []
+    for i in range(25):
+        m = rng.choice(["BIG", "BIG", "A"])
+        at = start + dt.timedelta(days=rng.choice([2, 9, 9, 17, 30]), hours=rng.randrange(3))
+        orders.append((100 + i, at, m, rng.choice(["Inspect", "Tool Change"])))
+    got = {(r.machine_id, r.ts): (r.work_order_id, r.seconds_since) for r in maintenance.maintenance_context(
+        _readings(spark, readings), _orders(spark, orders)).collect()}
+    want = {}
+    for m, ts, _, _ in readings:
+        before = [(at, i) for i, at, om, _ in orders if om == m and at <= ts]
+        if before:
+            at, i = max(before)
+            want[(m, ts)] = (i, (ts - at).total_seconds())
+        else:
+            want[(m, ts)] = (None, None)
+    assert got == want
