@@ -132,3 +132,24 @@ def test_maintenance_context_matches_brute_force_for_a_dominant_machine(spark):
         else:
             want[(m, ts)] = (None, None)
     assert got == want
+
+
+def test_repeat_bearing_replacements_match_brute_force(spark):
+    rng = random.Random(8)
+    start = T(2026, 2, 1)
+    orders = []
+    for i in range(80):
+        m = rng.choice(["BIG", "BIG", "BIG", "S"])
+        at = start + dt.timedelta(days=rng.choice([0, 3, 13, 14, 15, 40]), hours=rng.choice([0, 0, 23]))
+        orders.append((i, at, m, rng.choice(["Replace Bearing", "Replace Bearing", "Inspect"])))
+    got = sorted((r.work_order_id, r.next_work_order_id) for r in
+                 maintenance.repeat_bearing_replacements(_orders(spark, orders)).collect())
+    bearings = [(i, at, m) for i, at, m, a in orders if a == "Replace Bearing"]
+    want = []
+    for i, at, m in bearings:
+        later = [(at2, i2) for i2, at2, m2 in bearings if m2 == m and at2 > at]
+        if later:
+            nat, ni = min(later)
+            if (nat - at) <= dt.timedelta(days=14):
+                want.append((i, ni))
+    assert got == sorted(want)
