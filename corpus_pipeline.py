@@ -15,11 +15,12 @@ from spindlewise.llm.jobs import mix_by_weight
 from spindlewise.llm.quality import score_quality
 from spindlewise.llm.rows import one_row_per_id
 from spindlewise.llm.sharding import shard_documents
-from spindlewise.llm.storage import saved
+from spindlewise.llm.storage import at_hand, saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = saved(ids.select("doc_id").distinct(), "corpus_dropped")
+    return docs.join(at_hand(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or drop documents so that forms, languages and sources meet their weights."""
-    picked = mix_by_weight(docs).select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch"))
-    return docs.join(picked, "doc_id").select(docs.columns)
+    picked = saved(mix_by_weight(docs).select("doc_id", "copies"), "corpus_mix")
+    read = docs.join(at_hand(picked), "doc_id").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return read.select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -14,10 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlewise.llm.storage import saved
-
-#: Item shingles are copied to every executor up to this many; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+from spindlewise.llm.storage import at_hand, saved
 
 _SPACES = r"' \t\n\x0B\f\r'".replace(r"\x0B", "\\u000B").replace(r"\f", "\\u000C")
 
@@ -53,18 +50,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     sketch = F.col("partition_top") - F.ceil(F.col("partition_top") * percent / 100) + 1
     parts = saved(parts.withColumn("in_sketch", F.row_number().over(own.orderBy("hash", "shingle")) <= sketch),
                   "benchmark_shingles")
-    few = parts.count() <= BROADCAST_ROWS
-
-    def held(kept: DataFrame) -> DataFrame:
-        return F.broadcast(kept) if few else kept
-
     hits = _shingles(docs, "doc_id", width).select("doc_id", "hash").join(
-        held(parts.filter("in_sketch").select("hash", "item_id")), "hash")
+        at_hand(parts.filter("in_sketch").select("hash", "item_id")), "hash")
     candidates = saved(hits.select("doc_id", "item_id").distinct(), "benchmark_candidates")
 
     wanted = parts.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
     found = _shingles(docs, "doc_id", width).join(
-        held(wanted.select("hash", "shingle", "item_id", "item_shingles")), ["hash", "shingle"])
+        at_hand(wanted.select("hash", "shingle", "item_id", "item_shingles")), ["hash", "shingle"])
     found = found.groupBy("doc_id", "item_id", "hash", "shingle").agg(F.first("item_shingles").alias("item_shingles"))
     found = found.join(candidates, ["doc_id", "item_id"], "left_semi")
     counted = found.groupBy("doc_id", "item_id").agg(

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlewise.llm.components import connected_components
-from spindlewise.llm.storage import saved
+from spindlewise.llm.storage import at_hand, saved
 from spindlewise.llm.words import mix, slices, window_hashes
 
 #: A shingle is heavy if one task meets it LOCAL_HEAVY times within COUNT_WINDOW shingles.
@@ -240,8 +240,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = pairs.join(n.toDF("a", "n", "x"), "a").join(n.toDF("b", "m", "y"), "b")
         pairs = saved(pairs.filter(_may_link(percent)("x", "y", "n", "m")).select("a", "b"), "jaccard_pairs")
         wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        wanted = wanted.join(nodes, "node").select(F.col("first_id").alias("doc_id"))
-        sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(
+        wanted = saved(wanted.join(nodes, "node").select(F.col("first_id").alias("doc_id")), "jaccard_wanted")
+        sets = docs.join(at_hand(wanted), "doc_id", "left_semi").select("text").mapInArrow(
             _set_rows(width), "node long, shingles array<long>")
         sets = saved(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "jaccard_sets")
         both = pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
