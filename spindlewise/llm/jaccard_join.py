@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,6 @@ from spindlewise.llm.words import mix, slices, window_hashes
 COUNT_WINDOW = 8_000_000
 LOCAL_HEAVY = 8
 HEAVY = 64
-BINS = 128
 
 _MEMBERS = "doc_id long, node long, n long, lead_signatures array<long>, lead_places array<int>, " \
            "heavy_signatures array<long>, heavy_places array<int>, bins binary"
@@ -146,9 +146,8 @@ def _file(width: int, percent: int, boundary: int, heavy):
                 found = [np.concatenate(x) for x in zip(*signatures(own), strict=True)] or [own[:0]] * 3
                 is_heavy = found[2].astype(bool)
                 names, places = found[0].view(np.int64), found[1].astype(np.int32)
-                bins = np.minimum(np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=BINS), 65535)
                 rows.append((_name(own), len(own), names[~is_heavy], places[~is_heavy], names[is_heavy],
-                             places[is_heavy], bins.astype(np.uint16).tobytes()))
+                             places[is_heavy], _bins(own)))
                 if k - begin >= 1000:
                     yield flush(k)
                     begin = k
@@ -158,16 +157,27 @@ def _file(width: int, percent: int, boundary: int, heavy):
     return file
 
 
+def _bins(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 2**k equal ranges of hashes, about four in each."""
+    bits = max(len(shingles) // 4, 1).bit_length()
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _may_link(percent: int):
     """Whether two sets can still reach the similarity, from how their shingles
-    spread over bins: the smaller count in each bin bounds what they share."""
+    spread over ranges: the smaller count in each bounds what they share."""
+    def possible(a: bytes, b: bytes, sizes: int) -> bool:
+        x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+        if x.max() == 255 or y.max() == 255:
+            return True
+        few = min(len(x), len(y))
+        shared = int(np.minimum(x.reshape(few, -1).sum(axis=1), y.reshape(few, -1).sum(axis=1)).sum())
+        return 100 * shared >= percent * (sizes - shared)
+
     @F.pandas_udf("boolean")
-    def test(a, b, n, m):
-        if not len(a):
-            return n > 0
-        x, y = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(len(s), BINS) for s in (a, b))
-        shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-        return (100 * shared >= percent * (n + m - shared)) | (np.maximum(n, m) > 65535)
+    def test(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([possible(*row) for row in zip(a, b, sizes, strict=True)], dtype=bool)
     return test
 
 
@@ -238,7 +248,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         """Those of ``pairs`` (a, b) that reach the similarity, by their full sets."""
         n = nodes.select("node", "n", "bins")
         pairs = pairs.join(n.toDF("a", "n", "x"), "a").join(n.toDF("b", "m", "y"), "b")
-        pairs = saved(pairs.filter(_may_link(percent)("x", "y", "n", "m")).select("a", "b"), "jaccard_pairs")
+        pairs = saved(pairs.filter(_may_link(percent)("x", "y", F.col("n") + F.col("m"))).select("a", "b"), "jaccard_pairs")
         wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
         wanted = saved(wanted.join(nodes, "node").select(F.col("first_id").alias("doc_id")), "jaccard_wanted")
         sets = docs.join(at_hand(wanted), "doc_id", "left_semi").select("text").mapInArrow(
