@@ -17,9 +17,7 @@ members are first compared with the list's most central set, and only members
 that are still in different components are then compared with each other.
 Every candidate is checked on its full shingle sets.
 
-Sets are named by a 64-bit hash of their content. Shingles that fill more than
-about a millionth of the corpus are known by name to every task; there can be
-only about a million of those, whatever the size of the corpus.
+Sets are named by a 64-bit hash of their content.
 """
 
 from __future__ import annotations
@@ -36,10 +34,12 @@ from spindlewise.llm.components import connected_components
 from spindlewise.llm.storage import at_hand, saved
 from spindlewise.llm.words import mix, slices, window_hashes
 
-#: A shingle is heavy if one task meets it LOCAL_HEAVY times within COUNT_WINDOW shingles.
+#: Shingles whose repeats a task counts together.
 COUNT_WINDOW = 8_000_000
-LOCAL_HEAVY = 8
+#: A shingle is heavy from this many repeats on; only the RANKED heaviest are put
+#: last in the common order. Any order gives the same links.
 HEAVY = 64
+RANKED = 1_000_000
 
 _MEMBERS = "doc_id long, node long, n long, lead_signatures array<long>, lead_places array<int>, " \
            "heavy_signatures array<long>, heavy_places array<int>, bins binary"
@@ -209,17 +209,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.filter(F.col("doc_id").isNotNull())
     texts = docs.select("text")
 
-    counts = texts.mapInArrow(_local_counts(width), "shingle long, uses long").groupBy("shingle").agg(
-        F.sum("uses").alias("uses"), F.max("uses").alias("most"))
-    counts = saved(counts, "shingle_counts")
+    counts = texts.mapInArrow(_local_counts(width), "shingle long, uses long")
+    counts = saved(counts.groupBy("shingle").agg(F.sum("uses").alias("uses")), "shingle_counts")
     light = F.col("shingle").isNotNull() & (F.col("uses") < HEAVY)
     total, scanned = counts.agg(
         F.sum(F.when(F.col("shingle").isNull(), F.col("uses"))),
         F.sum(F.when(light, F.col("uses") * F.col("uses")))).first()
     boundary = _small_boundary(1 + (scanned or 0) / max(total or 0, 1), percent)
-    # At most one shingle in COUNT_WINDOW / LOCAL_HEAVY can be heavy, so this list is bounded.
-    heavy = counts.filter(F.col("shingle").isNotNull() & (F.col("uses") >= HEAVY) & (F.col("most") >= LOCAL_HEAVY))
-    heavy = heavy.select("shingle", "uses").toPandas()
+    heavy = counts.filter(F.col("shingle").isNotNull() & (F.col("uses") >= HEAVY))
+    heavy = heavy.orderBy(F.desc("uses"), "shingle").limit(RANKED).toPandas()
     names = heavy["shingle"].to_numpy(np.int64).view(np.uint64)
     ranks = np.empty(len(names), dtype=np.int64)
     ranks[np.lexsort((names, heavy["uses"].to_numpy()))] = np.arange(1, len(names) + 1)

@@ -171,11 +171,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(words.first) - 1
             done = [_finished(words, k, b"", 1) if places[begin + k] is None else (int(words.first[k + 1] - words.first[k]), 0, None)
                     for k in range(n)]
-            is_open = pa.array([places[begin + k] is not None for k in range(n)], pa.bool_())
-            own = texts.slice(begin, n)
+            is_open = pa.array([None if places[begin + k] is None else begin + k for k in range(n)], pa.int64())
             yield pa.record_batch([
                 ids.slice(begin, n), pa.array([d[0] for d in done], pa.int64()), pa.array([d[2] for d in done], pa.string()),
-                pa.compute.if_else(is_open, own, pa.scalar(None, own.type)).cast(pa.string()),
+                texts.take(is_open),
                 pa.array(places[begin : begin + n], pa.binary())],
                 names=["doc_id", "n_words", "kept_sha256", "text", "places"])
 
