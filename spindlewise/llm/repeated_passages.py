@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewise.llm.rows import one_text_per_id
-from spindlewise.llm.storage import saved
+from spindlewise.llm.storage import BROADCAST_ROWS, saved
 from spindlewise.llm.words import Words, slices
 
 _ENTRY = np.dtype([("window", "<u8"), ("doc", "<i8"), ("place", "<i4")])
 _DEALT = "bucket int, doc_id long, body binary"
-_SETTLED = "doc_id long, n_words long, kept_sha256 string, text string, places binary"
 
 
 def _anchors(words: Words, width: int, half: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +47,18 @@ def _anchors(words: Words, width: int, half: int) -> tuple[np.ndarray, np.ndarra
     return full, chosen
 
 
+def _squeezed(entries: np.ndarray) -> bytes:
+    """Entries as compressed bytes, those of equal weight together."""
+    columns = np.ascontiguousarray(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T)
+    return len(entries).to_bytes(8, "little") + pa.compress(columns.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expanded(body: bytes) -> np.ndarray:
+    size = _ENTRY.itemsize * int.from_bytes(body[:8], "little")
+    columns = np.frombuffer(pa.decompress(body[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(columns.reshape(_ENTRY.itemsize, -1).T).view(_ENTRY)[:, 0]
+
+
 def _pack(doc_ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = np.lexsort((places, doc_ids))
     doc_ids, places = doc_ids[order], places[order].astype("<i4")
@@ -83,7 +94,7 @@ def _deal(entries: np.ndarray, last: bool, buckets: int) -> Iterator[pa.RecordBa
     order = np.argsort(bucket, kind="stable")
     sent, bucket = sent[order], bucket[order]
     cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    bodies = [(b, None, sent[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x]
+    bodies = [(b, None, _squeezed(sent[x:y])) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x]
     rows = bodies + [(doc % buckets, doc, places) for doc, places in found]
     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)],
                           names=["bucket", "doc_id", "body"])
@@ -131,7 +142,7 @@ def _meet(last: bool):
         bodies = [x for x, d in zip(table["body"].to_pylist(), table["doc_id"].to_pylist(), strict=True) if d is None]
         found = []
         if bodies:
-            entries, _, repeated = _repeats(np.frombuffer(b"".join(bodies), _ENTRY), last)
+            entries, _, repeated = _repeats(np.concatenate([_expanded(b) for b in bodies]), last)
             found = list(_pack(entries["doc"][repeated], entries["place"][repeated]))
         here = pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "body": pa.array([b for _, b in found], pa.binary())})
         return pa.concat_tables([known.cast(here.schema), here]).rename_columns(["doc_id", "places"])
@@ -145,6 +156,21 @@ def _by_document(dealt: DataFrame, last: bool) -> DataFrame:
         "doc_id", F.expr("unhex(array_join(transform(parts, p -> hex(p)), ''))").alias("places"))
 
 
+def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` that have ``places``, and the others.
+
+    If the ids of the former fit on every executor, only their texts are moved.
+    """
+    places = saved(places, "passage_places")
+    ids = places.select("doc_id")
+    if ids.count() > BROADCAST_ROWS:
+        both = saved(texts.join(places, "doc_id", "left"), "passages_placed")
+        return both.filter("places is not null"), both.filter("places is null")
+    some = texts.join(F.broadcast(ids), "doc_id", "left_semi").join(places, "doc_id")
+    none = texts.join(F.broadcast(ids), "doc_id", "left_anti")
+    return some, none.withColumn("places", F.lit(None).cast("binary"))
+
+
 def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[int, int, str]:
     """Words of text ``k``, how many the windows at ``places`` cover, and the hash of the rest."""
     begin, end = int(words.first[k]), int(words.first[k + 1])
@@ -163,22 +189,6 @@ def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[int, int
     return count, removed, hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish the documents without a repeated half window; pass on the others."""
-    for batch in batches:
-        ids, texts, places = batch.column(0), batch.column(1), batch.column(2).to_pylist()
-        for begin, words in slices(texts, lower=False):
-            n = len(words.first) - 1
-            done = [_finished(words, k, b"", 1) if places[begin + k] is None else (int(words.first[k + 1] - words.first[k]), 0, None)
-                    for k in range(n)]
-            is_open = pa.array([None if places[begin + k] is None else begin + k for k in range(n)], pa.int64())
-            yield pa.record_batch([
-                ids.slice(begin, n), pa.array([d[0] for d in done], pa.int64()), pa.array([d[2] for d in done], pa.string()),
-                texts.take(is_open),
-                pa.array(places[begin : begin + n], pa.binary())],
-                names=["doc_id", "n_words", "kept_sha256", "text", "places"])
-
-
 def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,11 +215,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = one_text_per_id(docs, id_col, text_col)
     half = (width + 1) // 2
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    result = "doc_id long, n_words long, n_removed long, kept_sha256 string"
     places = _by_document(docs.mapInArrow(_half_windows(width, half, buckets), _DEALT), last=False)
-    settled = saved(docs.join(places, "doc_id", "left").mapInArrow(_settle, _SETTLED), "passages_settled")
-    still = settled.filter("places is not null").select("doc_id", "text", "places")
-    removed = _by_document(still.mapInArrow(_full_windows(width, half, buckets), _DEALT), last=True)
-    cut = still.select("doc_id", "text").join(removed, "doc_id", "left").mapInArrow(
-        _cut(width), "doc_id long, n_words long, n_removed long, kept_sha256 string")
-    done = settled.filter("places is null").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256")
-    return done.unionByName(cut)
+    some, none = _with_places(docs, places)
+    some = saved(some, "passages_open")
+    removed = _by_document(some.mapInArrow(_full_windows(width, half, buckets), _DEALT), last=True)
+    cut, whole = _with_places(some.select("doc_id", "text"), removed)
+    return none.unionByName(whole).unionByName(cut).mapInArrow(_cut(width), result)
