@@ -14,8 +14,8 @@ partners may lie on the other side of it are filed both ways.
 
 Equal sets count once. A long list is not expanded into all its pairs: its
 members are first compared with the list's most central set, and only members
-that are still in different components are then compared with each other.
-Every candidate is checked on its full shingle sets.
+that are still in different components are then compared with each other, in
+blocks if the list is long. Every link is decided on full shingle sets.
 
 Sets are named by a 64-bit hash of their content.
 """
@@ -40,6 +40,10 @@ COUNT_WINDOW = 8_000_000
 #: last in the common order. Any order gives the same links.
 HEAVY = 64
 RANKED = 1_000_000
+#: Lists with more sets than this are compared in blocks of about BLOCK sets and COLUMNS shingles.
+LONG_LIST = 64
+BLOCK = 512
+COLUMNS = 4096
 
 _MEMBERS = "doc_id long, node long, n long, lead_signatures array<long>, lead_places array<int>, " \
            "heavy_signatures array<long>, heavy_places array<int>, bins binary"
@@ -193,6 +197,35 @@ def _set_rows(width: int):
     return rows
 
 
+def _compare_block(percent: int):
+    """Links between components in one block of sets, one for each two components.
+
+    What two sets share is the product of their rows in a table of shingles.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        node, component, block = (table[c].to_numpy() for c in ("node", "component", "block"))
+        left, right = table["left"][0].as_py(), table["right"][0].as_py()
+        sets = table["shingles"].combine_chunks()
+        n = np.diff(sets.offsets.to_numpy())
+        _, shingle, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = uses[shingle] > 1
+        owner, column = np.repeat(np.arange(len(n)), n)[common], (np.cumsum(uses > 1) - 1)[shingle[common]]
+        x, y = np.flatnonzero(block == left), np.flatnonzero(block == right)
+        shared = np.zeros((len(x), len(y)), np.float32)
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            part = slice(*np.searchsorted(column, (begin, begin + COLUMNS)))
+            held = np.zeros((len(n), COLUMNS), np.float32)
+            held[owner[part], column[part] - begin] = 1
+            shared += held[x] @ held[y].T
+        links = 100 * shared >= percent * (n[x][:, None] + n[y][None, :] - shared)
+        i, j = np.nonzero(links & (component[x][:, None] != component[y][None, :]))
+        _, first = np.unique(np.stack([component[x[i]], component[y[j]]]), axis=1, return_index=True)
+        return pa.table({"a": node[x[i[first]]], "b": node[y[j[first]]]})
+    return run
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        width: int = 5, percent: int = 75) -> DataFrame:
     """Group documents linked by shingle sets with Jaccard similarity >= ``percent`` / 100.
@@ -242,16 +275,19 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Before their first shared shingle, both sets have only shingles of their own.
     room = f"{100 + percent} * (place + place_m) <= {100 - percent} * (n + m)"
 
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """All shingles of the nodes in ``wanted``, from their texts."""
+        wanted = saved(wanted.distinct().join(nodes, "node").select(F.col("first_id").alias("doc_id")), "jaccard_wanted")
+        sets = docs.join(at_hand(wanted), "doc_id", "left_semi").select("text").mapInArrow(
+            _set_rows(width), "node long, shingles array<long>")
+        return saved(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "jaccard_sets")
+
     def links(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b) that reach the similarity, by their full sets."""
         n = nodes.select("node", "n", "bins")
         pairs = pairs.join(n.toDF("a", "n", "x"), "a").join(n.toDF("b", "m", "y"), "b")
         pairs = saved(pairs.filter(_may_link(percent)("x", "y", F.col("n") + F.col("m"))).select("a", "b"), "jaccard_pairs")
-        wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-        wanted = saved(wanted.join(nodes, "node").select(F.col("first_id").alias("doc_id")), "jaccard_wanted")
-        sets = docs.join(at_hand(wanted), "doc_id", "left_semi").select("text").mapInArrow(
-            _set_rows(width), "node long, shingles array<long>")
-        sets = saved(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "jaccard_sets")
+        sets = full_sets(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))))
         both = pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
         both = both.withColumn("shared", F.size(F.array_intersect("s", "t")))
         return saved(both.filter(f"100 * shared >= {percent} * (size(s) + size(t) - shared)").select("a", "b"), "jaccard_links")
@@ -264,13 +300,26 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     groups = connected_components(found)
     placed = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = saved(placed.join(several.filter("low < high").select("signature"), "signature"), "jaccard_open_lists")
+    several = placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("length"))
+    placed = saved(placed.join(several.filter("low < high").select("signature", "length"), "signature"), "jaccard_open_lists")
+
+    # Sets that share a long list share its central set, so they meet there once, whatever else they share.
+    crowds = placed.filter(F.col("length") > LONG_LIST).join(central.select("signature", F.col("hub.b").alias("hub")), "signature")
+    crowds = saved(crowds.select("hub", "node", "component").distinct(), "jaccard_crowds")
+    blocks = crowds.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    crowds = crowds.join(full_sets(crowds.select("node")), "node").join(blocks, "hub")
+    crowds = crowds.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    crowds = crowds.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    crowds = crowds.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
+    crowded = saved(crowds.groupBy("hub", "left", "right").applyInArrow(_compare_block(percent), "a long, b long"), "jaccard_links")
+
+    placed = placed.filter(F.col("length") <= LONG_LIST).drop("length")
     other = placed.toDF("signature", "b", "m", "place_m", "component_m")
     rest = placed.join(other, "signature").filter("component < component_m").filter(sizes).filter(room)
     rest = links(rest.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
 
-    groups = connected_components(found.unionByName(rest))
+    groups = connected_components(found.unionByName(crowded).unionByName(rest))
     placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = placed.join(firsts, "component").select("node", "component_id")
