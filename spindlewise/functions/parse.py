@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spindlewise.functions.text import trimmed
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,7 +20,7 @@ def _col(c: Column | str) -> Column:
 # with an optional fraction of up to six digits and an optional Z or +HH:MM/-HH:MM.
 ISO_TIMESTAMP = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
@@ -67,7 +69,7 @@ def timestamp_problem(c: Column | str) -> Column:
 
 
 # A plain decimal: optional sign, digits with an optional dot and fraction.
-PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -82,7 +84,7 @@ FALSE_WORDS = ["false", "no", "0"]
 
 def parse_flag_strict(c: Column | str) -> Column:
     """Trimmed, case-insensitive true/yes/1 or false/no/0; anything else is NULL."""
-    word = F.lower(F.trim(_col(c)))
+    word = F.lower(trimmed(c))
     return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(
         word.isin(FALSE_WORDS), F.lit(False)
     )
@@ -99,7 +101,7 @@ OVERHEAT_ZERO = ["0", "0.0", "false", "no"]
 
 def parse_overheat(c: Column | str) -> Column:
     """Overheat label spelling to the integer 1 or 0; unreadable spellings give NULL."""
-    word = F.lower(F.trim(_col(c)))
+    word = F.lower(trimmed(c))
     return F.when(word.isin(OVERHEAT_ONE), F.lit(1)).when(word.isin(OVERHEAT_ZERO), F.lit(0))
 
 

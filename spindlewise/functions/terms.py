@@ -31,8 +31,8 @@ def entity_uri(c: Column | str, base: str = BASE_NAMESPACE) -> Column:
     return F.coalesce(F.concat(F.lit(base), encoded), F.lit(UNKNOWN))
 
 
-# Up to 17 fraction digits are enough to round-trip any double in fixed notation.
-_MAX_FRACTION_DIGITS = 17
+# With 17 significant digits, every double reads back as itself.
+_MOST_DIGITS = 17
 
 
 def shortest_decimal(c: Column | str, min_fraction_digits: int = 1) -> Column:
@@ -40,14 +40,23 @@ def shortest_decimal(c: Column | str, min_fraction_digits: int = 1) -> Column:
 
     Tries 1, 2, ... fraction digits and keeps the first that round-trips, so
     ``113.1`` stays ``113.1`` and ``2`` becomes ``2.0``. Pure JVM expressions,
-    independent of the JVM's ``Double.toString`` formatting.
+    independent of the JVM's ``Double.toString`` formatting. Values near zero
+    get as many zeros after the point as they need.
     """
     value = _col(c)
     candidates = []
-    for digits in range(min_fraction_digits, _MAX_FRACTION_DIGITS + 1):
+    for digits in range(min_fraction_digits, _MOST_DIGITS + 1):
         text = F.format_string(f"%.{digits}f", value)
         candidates.append(F.when(text.try_cast("double") == value, text))
-    return F.when(value.isNotNull() & ~F.isnan(value), F.coalesce(*candidates))
+    scientific = []
+    for digits in range(_MOST_DIGITS):
+        text = F.format_string(f"%.{digits}e", value)
+        scientific.append(F.when(text.try_cast("double") == value, text))
+    parts = F.split(F.coalesce(*scientific), "e-")
+    digits = F.rtrim(F.regexp_replace(parts[0], "[-.]", ""), F.lit("0"))
+    zeros = F.repeat(F.lit("0"), F.try_element_at(parts, F.lit(2)).cast("int") - 1)
+    small = F.concat(F.when(value < 0, "-").otherwise(""), F.lit("0."), zeros, digits)
+    return F.when(value.isNotNull() & ~F.isnan(value), F.coalesce(*candidates, small))
 
 
 def float_lexical(c: Column | str) -> Column:

@@ -22,6 +22,7 @@ statistics of the data, so no iteration rescans the readings.
 from __future__ import annotations
 
 import itertools
+import warnings
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -264,6 +265,9 @@ def run_em(net: Network, patterns: list[tuple], rounds: int | None = None, free=
         if rounds is None and (ll - prev) / n < tol:
             break
         prev = ll
+    else:
+        if rounds is None:
+            warnings.warn(f"the network still changed after {max_rounds} rounds", stacklevel=2)
     return net, trace
 
 

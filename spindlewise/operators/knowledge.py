@@ -100,7 +100,7 @@ def rank_procedures(candidates: DataFrame, k: int = 3) -> DataFrame:
 # ------------------------------------------------------------------- hierarchy
 
 
-def component_hierarchy(components: DataFrame, checkpoint_every: int = 4, max_depth: int = 10_000) -> DataFrame:
+def component_hierarchy(components: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Every (component, ancestor) pair through part-of links, with the shortest
     depth and whether the component lies on a cycle.
 
@@ -119,7 +119,7 @@ def component_hierarchy(components: DataFrame, checkpoint_every: int = 4, max_de
     frontier = found
     cached: list[DataFrame] = []
     depth = 1
-    while depth < max_depth:
+    while True:
         step = (
             frontier.join(edges, frontier.ancestor == edges.child)
             .select("component", F.col("parent").alias("ancestor"))
@@ -178,7 +178,7 @@ def cause_effects(triples: DataFrame, relations: DataFrame, base: str = BASE_NAM
     causes = types.filter(F.col("object") == base + "FailureCause").select(
         F.col("subject").alias("cause")).distinct()
     effect_class = types.groupBy(F.col("subject").alias("effect")).agg(
-        F.min(F.substring(F.col("object"), len(base) + 1, 1000)).alias("effect_class"))
+        F.min(F.expr(f"substring(object, {len(base) + 1})")).alias("effect_class"))
     edges = relation_triples(relations, base).select(
         F.col("subject").alias("cause"), "predicate", F.col("object").alias("effect"))
     return edges.join(causes, "cause", "left_semi").join(effect_class, "effect", "left").select(

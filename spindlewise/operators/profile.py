@@ -56,8 +56,8 @@ def profile_text(df: DataFrame, columns: list[str]) -> DataFrame:
         (-F.col("_top.neg")).cast("long").alias("freq"))
 
 
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 BOOLEAN_WORDS = ["True", "False", "true", "false", "TRUE", "FALSE"]
 
 

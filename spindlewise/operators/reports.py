@@ -187,8 +187,10 @@ def symptom_alerts(states: DataFrame, symptoms: DataFrame, rules=SYMPTOM_RULES)
         F.when(F.col(col) == state, F.struct(F.lit(sid).alias("symptom_id"), F.lit(col).alias("state_column")))
         for col, state, sid in rules]))
     alerts = states.select("machine_id", "ts", F.inline(raised))
-    names = symptoms.select("symptom_id", F.col("name").alias("symptom")).dropDuplicates(["symptom_id"])
-    return alerts.join(names, "symptom_id", "left").select(
+    # At most one name for each rule, so the table is tiny whatever the input.
+    names = symptoms.filter(F.col("symptom_id").isin([sid for _, _, sid in rules])).select(
+        "symptom_id", F.col("name").alias("symptom")).dropDuplicates(["symptom_id"])
+    return alerts.join(F.broadcast(names), "symptom_id", "left").select(
         "machine_id", "ts", "symptom_id", "symptom", "state_column")
 
 
@@ -203,10 +205,9 @@ def alert_components(alerts: DataFrame, relations: DataFrame, hierarchy: DataFra
         F.col("subj").alias("cause"), F.col("obj").alias("component")).distinct()
     under = hierarchy.filter(F.col("ancestor").startswith(machine_prefix)).select(
         "component", F.expr(f"substring(ancestor, {len(machine_prefix) + 1})").alias("machine_id"))
-    implicated = affects.join(under, "component").distinct()
+    implicated = affects.join(under, "component").join(explains, "cause").distinct()
     return (
-        alerts.join(explains, "symptom")
-        .join(implicated, ["cause", "machine_id"])
+        alerts.join(implicated, ["symptom", "machine_id"])
         .select("machine_id", "ts", "symptom_id", "cause", "component")
         .distinct()
     )
