@@ -197,8 +197,25 @@ def _set_rows(width: int):
     return rows
 
 
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that suffice to connect all that ``linked``, a square table, connects."""
+    unseen = np.ones(len(linked), bool)
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for root in range(len(linked)):
+        at_edge = [root] if unseen[root] else []
+        unseen[root] = False
+        while at_edge:
+            member = at_edge.pop()
+            new = np.flatnonzero(linked[member] & unseen)
+            unseen[new] = False
+            at_edge.extend(new)
+            a.append(np.full(len(new), member))
+            b.append(new)
+    return np.concatenate(a), np.concatenate(b)
+
+
 def _compare_block(percent: int):
-    """Links between components in one block of sets, one for each two components.
+    """Links between components in one block of sets, as many as it takes to connect them.
 
     What two sets share is the product of their rows in a table of shingles.
     """
@@ -220,9 +237,10 @@ def _compare_block(percent: int):
             held[owner[part], column[part] - begin] = 1
             shared += held[x] @ held[y].T
         links = 100 * shared >= percent * (n[x][:, None] + n[y][None, :] - shared)
-        i, j = np.nonzero(links & (component[x][:, None] != component[y][None, :]))
-        _, first = np.unique(np.stack([component[x[i]], component[y[j]]]), axis=1, return_index=True)
-        return pa.table({"a": node[x[i[first]]], "b": node[y[j[first]]]})
+        linked = np.zeros((len(n), len(n)), bool)
+        linked[np.ix_(x, y)] = links & (component[x][:, None] != component[y][None, :])
+        a, b = _forest(linked | linked.T)
+        return pa.table({"a": node[a], "b": node[b]})
     return run
 
 
