@@ -79,19 +79,27 @@ def rolling_mean(readings: DataFrame, value: str = "spindle_temp", window_hours:
     ``(ts - window, ts]`` and the number of readings in that window.
 
     Each reading is also copied into the following hour bucket(s), so the
-    window of any reading lies inside its own (machine, hour) partition.
+    window of any reading lies inside its own (machine, hour) partition. There
+    it is the hour's own readings so far plus the copies that have not expired
+    yet. Both are frames that only grow, so the work is linear in the readings.
     """
     span = window_hours * MICROS_PER_HOUR
     base = readings.select("machine_id", "ts", value, hour_bucket("ts").alias("_h"),
                            epoch_micros("ts").alias("_m"))
     copies = base.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(window_hours)))).select(
-        "machine_id", "ts", value, (F.col("_h") + F.col("_shift")).alias("_h"), "_m",
-        (F.col("_shift") == 0).alias("_own"))
-    w = Window.partitionBy("machine_id", "_h").orderBy("_m").rangeBetween(-(span - 1), 0)
+        "machine_id", "ts", value, (F.col("_h") + F.col("_shift")).alias("_h"),
+        (F.col("_shift") == 0).alias("_own"),
+        F.when(F.col("_shift") == 0, F.col("_m")).otherwise(F.col("_m") + span).alias("_at"))
+    hour = Window.partitionBy("machine_id", "_h")
+    so_far = hour.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    unexpired = hour.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    own, copied = F.when(F.col("_own"), F.col(value)), F.when(~F.col("_own"), F.col(value))
+    total = F.coalesce(F.sum(own).over(so_far), F.lit(0)) + F.coalesce(F.sum(copied).over(unexpired), F.lit(0))
+    known = F.count(own).over(so_far) + F.count(copied).over(unexpired)
     return copies.select(
         "machine_id", "ts", value, "_own",
-        F.avg(value).over(w).alias(mean_col),
-        F.count(F.lit(1)).over(w).alias(count_col),
+        F.when(known > 0, total / known).alias(mean_col),
+        (F.count_if("_own").over(so_far) + F.count_if(~F.col("_own")).over(unexpired)).alias(count_col),
     ).filter("_own").drop("_own")
 
 

@@ -55,7 +55,8 @@ def test_maintenance_effect_window_edges(spark):
     assert (empty.n_before, empty.mean_before, empty.n_after, empty.change) == (0, None, 0, None)
 
 
-def test_rolling_mean_matches_brute_force(spark):
+@pytest.mark.parametrize("hours", [1, 3])
+def test_rolling_mean_matches_brute_force(spark, hours):
     rng = random.Random(11)
     base = T(2026, 1, 1)
     rows = []
@@ -65,15 +66,28 @@ def test_rolling_mean_matches_brute_force(spark):
             temp = None if rng.random() < 0.1 else float(rng.randint(40, 90))
             rows.append((m, base + dt.timedelta(seconds=s), temp, None))
     got = {(r.machine_id, r.ts): (r.mean_temp_1h, r.n_1h)
-           for r in reports.rolling_mean(_readings(spark, rows), "spindle_temp", 1).collect()}
+           for r in reports.rolling_mean(_readings(spark, rows), "spindle_temp", hours).collect()}
     for m, ts, _, _ in rows:
-        window = [x for x in rows if x[0] == m and ts - dt.timedelta(hours=1) < x[1] <= ts]
+        window = [x for x in rows if x[0] == m and ts - dt.timedelta(hours=hours) < x[1] <= ts]
         temps = [x[2] for x in window if x[2] is not None]
         mean = sum(temps) / len(temps) if temps else None
         assert got[(m, ts)][1] == len(window)
         assert got[(m, ts)][0] == (pytest.approx(mean) if mean is not None else None)
 
 
+def test_rolling_mean_of_a_high_frequency_sensor(spark):
+    """200,000 readings within two hours, 36 ms apart: each window holds the last 100,000."""
+    readings = spark.range(200_000).selectExpr(
+        "'M' AS machine_id", "TIMESTAMP_NTZ'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * 0.036) AS ts",
+        "CAST(id AS double) AS spindle_temp")
+    got = reports.rolling_mean(readings).toPandas().sort_values("spindle_temp")
+    last = got["spindle_temp"].to_numpy()
+    first = (last - 99_999).clip(min=0)
+    assert len(got) == 200_000
+    assert (got["n_1h"].to_numpy() == last - first + 1).all()
+    assert got["mean_temp_1h"].to_numpy() == pytest.approx((first + last) / 2)
+
+
 def test_episodes_across_midnight_match_brute_force(spark):
     rng = random.Random(5)
     rows = []
