@@ -79,12 +79,16 @@ def _local_counts(width: int):
         kept, size, seen = [], 0, set()
 
         def flush():
-            found, counts = np.unique(np.concatenate(kept), return_counts=True)
-            often = counts > 1
-            total = pa.array([None], pa.int64()), pa.array([int(counts.sum())], pa.int64())
+            shingles = np.concatenate(kept)
+            kept.clear()
+            shingles.sort()
+            # Only runs of equal shingles take more room than the shingles themselves.
+            same = np.concatenate(([False], shingles[1:] == shingles[:-1], [False]))
+            begin, end = np.flatnonzero(~same[:-1] & same[1:]), np.flatnonzero(same[:-1] & ~same[1:])
+            total = pa.array([None], pa.int64()), pa.array([len(shingles)], pa.int64())
             return pa.record_batch({
-                "shingle": pa.concat_arrays([pa.array(found[often].view(np.int64)), total[0]]),
-                "uses": pa.concat_arrays([pa.array(counts[often].astype(np.int64)), total[1]])})
+                "shingle": pa.concat_arrays([pa.array(shingles[begin].view(np.int64)), total[0]]),
+                "uses": pa.concat_arrays([pa.array(end - begin + 1), total[1]])})
 
         for batch in batches:
             for own in _sets(batch.column(0), width):
