@@ -2,8 +2,8 @@
 
 Schema: ``subject, predicate, object STRING, is_literal BOOLEAN, datatype STRING``.
 Each entity table becomes triples by one projection that emits an array of
-candidate triples per row and ``inline``s it (no shuffle); only the final
-set union needs a shuffle, for ``distinct``.
+candidate triples per row and ``inline``s it (no shuffle), so a triple may
+come several times; only the final set union needs a shuffle, for ``distinct``.
 """
 
 from __future__ import annotations
@@ -40,7 +40,12 @@ def _triple(s: Column, p: Column | str, o: Column, literal: bool, datatype: Colu
 
 
 def _emit(df: DataFrame, triples: list[Column]) -> DataFrame:
-    return df.select(F.inline(F.array_compact(F.array(*triples)))).select(*TRIPLE_COLUMNS).distinct()
+    return df.select(F.inline(F.array_compact(F.array(*triples)))).select(*TRIPLE_COLUMNS)
+
+
+def _with_optional(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with text column ``name``, all NULL if the delivery lacks it."""
+    return df if name in df.columns else df.withColumn(name, F.lit(None).cast("string"))
 
 
 def class_triples(spark: SparkSession, base: str = BASE_NAMESPACE) -> DataFrame:
@@ -52,7 +57,7 @@ def class_triples(spark: SparkSession, base: str = BASE_NAMESPACE) -> DataFrame:
 def component_triples(components: DataFrame, base: str = BASE_NAMESPACE) -> DataFrame:
     """Type, label and part-of link (parents are not resolved)."""
     s = entity_uri("name", base)
-    return _emit(components, [
+    return _emit(_with_optional(components, "parent_component"), [
         _triple(s, RDF_TYPE, F.lit(base + "Component"), False),
         _triple(s, RDFS_LABEL, F.col("name"), True, when=F.col("name").isNotNull()),
         _triple(s, base + "partOf", entity_uri("parent_component", base), False,
@@ -88,7 +93,6 @@ def relation_triples(relations: DataFrame, base: str = BASE_NAMESPACE) -> DataFr
             F.lit(False).alias("is_literal"),
             F.lit(None).cast("string").alias("datatype"),
         )
-        .distinct()
     )
 
 
@@ -129,7 +133,7 @@ def procedure_triples(procedures: DataFrame, base: str = BASE_NAMESPACE) -> Data
             triples.append(_triple(s, base + attr, float_lexical(v), True, XSD_FLOAT, when=v.isNotNull()))
     triples.append(_triple(s, base + "mitigates", entity_uri("mitigates_cause", base), False,
                            when=F.col("mitigates_cause").isNotNull()))
-    return _emit(procedures, triples)
+    return _emit(_with_optional(procedures, "mitigates_cause"), triples)
 
 
 def build_graph(causes: DataFrame, symptoms: DataFrame, relations: DataFrame, procedures: DataFrame,
@@ -152,3 +156,11 @@ def build_graph(causes: DataFrame, symptoms: DataFrame, relations: DataFrame, pr
 
 def triple_count(triples: DataFrame) -> DataFrame:
     return triples.agg(F.count(F.lit(1)).alias("triples"))
+
+
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Triples that only one of two graphs has: ``added`` if the new one, ``removed`` if the old one."""
+    sides = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    held = sides.groupBy(*TRIPLE_COLUMNS).agg(F.bool_and("_new").alias("_added"), F.bool_or("_new").alias("_kept"))
+    return held.filter(F.col("_added") | ~F.col("_kept")).select(
+        F.when(F.col("_added"), "added").otherwise("removed").alias("change"), *TRIPLE_COLUMNS)

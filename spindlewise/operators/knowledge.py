@@ -65,23 +65,32 @@ def procedures_for_cause(triples: DataFrame, causes: DataFrame, base: str = BASE
     """Per cause name, the procedure nodes with a ``mitigates`` triple to its
     identifier, with every combination of their cost, effort and risk literals.
 
-    One pass over the graph gathers, per node, the causes it mitigates and its
-    literal values (a handful per node); the combinations are then exploded.
+    ``triples`` is read several times, so it should be a saved table.
     """
-    wanted = [base + p for p in ("mitigates", "cost", "effort", "risk")]
-    per_node = triples.filter(F.col("predicate").isin(wanted)).groupBy(F.col("subject").alias("procedure")).agg(
-        F.collect_set(F.when(F.col("predicate") == base + "mitigates", F.col("object"))).alias("_targets"),
-        *[F.collect_set(F.when((F.col("predicate") == base + a) & F.col("is_literal"),
-                               F.col("object").cast("double"))).alias(f"_{a}") for a in ("cost", "effort", "risk")],
-    ).filter(F.size("_targets") > 0)
     names = causes.filter(F.col("name").isNotNull()).select(
         F.col("name").alias("cause"), entity_uri("name", base).alias("_uri")).distinct()
-    out = per_node.select("procedure", F.explode("_targets").alias("_uri"), "_cost", "_effort", "_risk").join(names, "_uri")
+    out = triples.filter(F.col("predicate") == base + "mitigates").select(
+        F.col("subject").alias("procedure"), F.col("object").alias("_uri")).join(names, "_uri")
     for a in ("cost", "effort", "risk"):
-        out = out.withColumn(a, F.explode_outer(f"_{a}"))
+        values = triples.filter((F.col("predicate") == base + a) & F.col("is_literal")).select(
+            F.col("subject").alias("procedure"), F.col("object").cast("double").alias(a))
+        out = out.join(values.filter(F.col(a).isNotNull()).distinct(), "procedure", "left")
     return out.select("cause", "procedure", "cost", "effort", "risk")
 
 
+def describe_cause(triples: DataFrame, name: str, base: str = BASE_NAMESPACE) -> DataFrame:
+    """All that the graph says about the cause called ``name``: triples from and
+    to it, and every triple of each procedure that mitigates it.
+
+    Names match by their identifier. One that the graph lacks gives no rows.
+    """
+    node = entity_uri(F.lit(name), base)
+    links_here = (F.col("object") == node) & ~F.col("is_literal")
+    repairs = triples.filter(links_here & (F.col("predicate") == base + "mitigates")).select("subject").distinct()
+    about = triples.filter((F.col("subject") == node) | links_here)
+    return about.unionByName(triples.join(repairs, "subject", "left_semi")).distinct()
+
+
 def rank_procedures(candidates: DataFrame, k: int = 3) -> DataFrame:
     """Best ``k`` procedures per cause: cost, effort, risk ascending with NULLs
     last, then procedure. The ``row_number() <= k`` filter lets Spark keep a
@@ -100,53 +109,24 @@ def rank_procedures(candidates: DataFrame, k: int = 3) -> DataFrame:
 # ------------------------------------------------------------------- hierarchy
 
 
-def component_hierarchy(components: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def component_hierarchy(components: DataFrame) -> DataFrame:
     """Every (component, ancestor) pair through part-of links, with the shortest
     depth and whether the component lies on a cycle.
 
-    Breadth-first: each round extends the newest pairs by one parent edge and
-    anti-joins pairs already found, so cycles end the walk. Lineage is cut
-    every few rounds so long chains keep a small plan.
+    Each round joins the paths found so far end to end, which doubles the depth
+    covered, until no new pair appears; so cycles end the walk too.
     """
-    edges = (
+    found = cut_lineage(
         components.filter(F.col("name").isNotNull() & F.col("parent_component").isNotNull())
-        .select(F.col("name").alias("child"), F.col("parent_component").alias("parent"))
-        .distinct()
-    )
-    found = edges.select(F.col("child").alias("component"), F.col("parent").alias("ancestor"),
-                         F.lit(1).alias("depth"))
-    found = cut_lineage(found)
-    frontier = found
-    cached: list[DataFrame] = []
-    depth = 1
-    while True:
-        step = (
-            frontier.join(edges, frontier.ancestor == edges.child)
-            .select("component", F.col("parent").alias("ancestor"))
-            .distinct()
-            .join(found.select("component", "ancestor"), ["component", "ancestor"], "left_anti")
-            .withColumn("depth", F.lit(depth + 1))
-        )
-        if depth % checkpoint_every == 0:
-            step = cut_lineage(step)
-        else:
-            step = step.persist()
-            cached.append(step)
-        if step.isEmpty():
-            break
-        found = found.unionByName(step)
-        if depth % checkpoint_every == 0:
-            found = cut_lineage(found)
-            # The checkpoint holds every earlier round; their cached copies can go.
-            for df in cached:
-                df.unpersist()
-            cached = []
-        frontier = step
-        depth += 1
-    if cached:
-        found = cut_lineage(found)
-        for df in cached:
-            df.unpersist()
+        .select(F.col("name").alias("component"), F.col("parent_component").alias("ancestor"), F.lit(1).alias("depth"))
+        .distinct())
+    pairs, before = found.count(), 0
+    while pairs > before:
+        onward = found.select(F.col("component").alias("ancestor"), F.col("ancestor").alias("_to"), F.col("depth").alias("_more"))
+        longer = found.join(onward, "ancestor").select(
+            "component", F.col("_to").alias("ancestor"), (F.col("depth") + F.col("_more")).alias("depth"))
+        found = cut_lineage(found.unionByName(longer).groupBy("component", "ancestor").agg(F.min("depth").alias("depth")))
+        pairs, before = found.count(), pairs
     cyclic = found.filter(F.col("component") == F.col("ancestor")).select(
         "component", F.lit(True).alias("on_cycle"))
     return found.join(cyclic, "component", "left").select(
@@ -180,7 +160,7 @@ def cause_effects(triples: DataFrame, relations: DataFrame, base: str = BASE_NAM
     effect_class = types.groupBy(F.col("subject").alias("effect")).agg(
         F.min(F.expr(f"substring(object, {len(base) + 1})")).alias("effect_class"))
     edges = relation_triples(relations, base).select(
-        F.col("subject").alias("cause"), "predicate", F.col("object").alias("effect"))
+        F.col("subject").alias("cause"), "predicate", F.col("object").alias("effect")).distinct()
     return edges.join(causes, "cause", "left_semi").join(effect_class, "effect", "left").select(
         "cause", "predicate", "effect", "effect_class")
 

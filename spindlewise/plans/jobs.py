@@ -22,7 +22,7 @@ from spindlewise.functions.parse import (
     timestamp_problem,
 )
 from spindlewise.functions.time import day_bucket
-from spindlewise.operators import bayes, graph, knowledge, maintenance, profile, reports
+from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports
 from spindlewise.operators.classifier import area_under_roc, score, train_classifier
 from spindlewise.operators.features import DEFAULT_CUTS
 from spindlewise.operators.ingest import (
@@ -291,6 +291,18 @@ def train_overheat_classifier(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("machine_id", "ts", "p_overheat")
 
 
+def forecast_overheat(spark: SparkSession, base: str) -> DataFrame:
+    """Learn before April 2026 how likely a machine is to overheat from its readings
+    at least an hour earlier, then forecast the labelled readings since; saves the model."""
+    run = new_run_dir(spark, "forecast_overheat")
+    cases = inputs.labelled(spark, base, []).select("machine_id", "ts", "overheat")
+    cases = cut_lineage(forecast.with_history(cases, inputs.readings(spark, base, forecast.SENSORS)))
+    split = F.lit(CLASSIFIER_SPLIT).cast("timestamp_ntz")
+    model = forecast.train_forecast(cases.filter(F.col("ts") < split))
+    model.write().save(f"{run}/model")
+    return forecast.forecast(model, cases.filter(F.col("ts") >= split))
+
+
 # ---------------------------------------------------------------- graph
 
 
@@ -312,23 +324,23 @@ def build_knowledge_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def component_triples(spark: SparkSession, base: str) -> DataFrame:
-    return graph.component_triples(inputs.table(spark, base, "components"))
+    return graph.component_triples(inputs.table(spark, base, "components")).distinct()
 
 
 def cause_triples(spark: SparkSession, base: str) -> DataFrame:
-    return graph.cause_triples(inputs.table(spark, base, "causes"))
+    return graph.cause_triples(inputs.table(spark, base, "causes")).distinct()
 
 
 def symptom_triples(spark: SparkSession, base: str) -> DataFrame:
-    return graph.symptom_triples(inputs.table(spark, base, "symptoms"))
+    return graph.symptom_triples(inputs.table(spark, base, "symptoms")).distinct()
 
 
 def relation_triples(spark: SparkSession, base: str) -> DataFrame:
-    return graph.relation_triples(inputs.table(spark, base, "relations"))
+    return graph.relation_triples(inputs.table(spark, base, "relations")).distinct()
 
 
 def procedure_triples(spark: SparkSession, base: str) -> DataFrame:
-    return graph.procedure_triples(inputs.table(spark, base, "procedures"))
+    return graph.procedure_triples(inputs.table(spark, base, "procedures")).distinct()
 
 
 def procedure_literals(spark: SparkSession, base: str) -> DataFrame:
@@ -345,13 +357,18 @@ def entity_uris(spark: SparkSession, base: str) -> DataFrame:
 
 
 def procedures_for_cause(spark: SparkSession, base: str) -> DataFrame:
-    return knowledge.procedures_for_cause(knowledge_graph(spark, base), inputs.table(spark, base, "causes"))
+    return knowledge.procedures_for_cause(build_knowledge_graph(spark, base), inputs.table(spark, base, "causes"))
 
 
 def rank_procedures(spark: SparkSession, base: str) -> DataFrame:
     return knowledge.rank_procedures(procedures_for_cause(spark, base))
 
 
+def describe_cause(spark: SparkSession, base: str, name: str = bayes.FILTER) -> DataFrame:
+    """All that the knowledge graph says about one root cause and its repairs."""
+    return knowledge.describe_cause(build_knowledge_graph(spark, base), name)
+
+
 def mitigating_procedures(spark: SparkSession, base: str) -> DataFrame:
     return knowledge.mitigating_procedures(inputs.table(spark, base, "procedures"))
 
@@ -369,11 +386,14 @@ def resolve_component_parents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cause_effects(spark: SparkSession, base: str) -> DataFrame:
-    return knowledge.cause_effects(knowledge_graph(spark, base), inputs.table(spark, base, "relations"))
+    return knowledge.cause_effects(build_knowledge_graph(spark, base), inputs.table(spark, base, "relations"))
 
 
 def symptom_causes_with_repairs(spark: SparkSession, base: str) -> DataFrame:
-    return knowledge.symptom_causes_with_repairs(cause_effects(spark, base), rank_procedures(spark, base))
+    triples = build_knowledge_graph(spark, base)
+    effects = knowledge.cause_effects(triples, inputs.table(spark, base, "relations"))
+    ranked = knowledge.rank_procedures(knowledge.procedures_for_cause(triples, inputs.table(spark, base, "causes")))
+    return knowledge.symptom_causes_with_repairs(effects, ranked)
 
 
 def dangling_references(spark: SparkSession, base: str) -> DataFrame:
@@ -466,6 +486,29 @@ def alert_components(spark: SparkSession, base: str) -> DataFrame:
                                     component_hierarchy(spark, base))
 
 
+# -------------------------------------------------------------- planning
+
+
+def open_repairs(spark: SparkSession, base: str) -> DataFrame:
+    return planning.open_repairs(diagnose_overheats(spark, base), inputs.work_orders(spark, base))
+
+
+def risk_threshold_report(spark: SparkSession, base: str) -> DataFrame:
+    return planning.risk_thresholds(inputs.labelled_states(spark, base))
+
+
+def sensor_band_report(spark: SparkSession, base: str) -> DataFrame:
+    """Bands between each network sensor's fitted cuts (three a sensor)."""
+    cuts = {s: [] for s in inputs.NETWORK_SENSORS}
+    for row in fit_discretization_cuts(spark, base).collect():
+        cuts[row["sensor"]].append(round(row["cut"], 6))
+    readings = inputs.readings(spark, base, inputs.NETWORK_SENSORS)
+    labels = inputs.labels(spark, base).select("machine_id", "ts", "overheat")
+    return planning.sensor_bands(readings.join(labels, ["machine_id", "ts"], "left"), cuts)
+
+
+def overheat_free_after_maintenance(spark: SparkSession, base: str) -> DataFrame:
+    return planning.overheat_free_share(inputs.work_orders(spark, base), inputs.labelled(spark, base, []))
 
 
 # ------------------------------------------------------------ late batches

@@ -28,9 +28,9 @@ def workspace_root(spark: SparkSession) -> str:
     )
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the workspace root."""
-    return f"{workspace_root(spark)}/spindlewise/{job}/{uuid.uuid4().hex}"
+def new_run_dir(spark: SparkSession, job: str, name: str | None = None) -> str:
+    """The folder of one run of ``job`` below the workspace root: a fresh one, or that of the run called ``name``."""
+    return f"{workspace_root(spark)}/spindlewise/{job}/{name or uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
