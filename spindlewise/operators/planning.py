@@ -69,7 +69,9 @@ def sensor_bands(readings: DataFrame, cuts: dict[str, list[float]]) -> DataFrame
     counted = readings.select(month, "overheat", F.inline(bands)).filter("band IS NOT NULL").groupBy(
         "month", "sensor", "band").agg(
         F.count(F.lit(1)).alias("readings"), F.count("overheat").alias("labelled"), F.count_if(F.col("overheat") == 1).alias("overheats"))
-    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("month", "sensor"))
+    every_band = Window.partitionBy("month", "sensor").orderBy("band").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.col("readings") / F.sum("readings").over(every_band)
     return counted.select("month", "sensor", "band", "readings", share.alias("share"), "labelled", "overheats",
                           F.when(F.col("labelled") > 0, F.col("overheats") / F.col("labelled")).alias("rate"))
 
