@@ -41,8 +41,14 @@ def group_similar_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """What remains of each document without passages that an earlier one has."""
-    return remove_repeated_passages(_table(spark, base, "documents"))
+    """How much remains of each document without passages that an earlier one has, and a digest of it."""
+    return digest_words(remove_repeated_passages(_table(spark, base, "documents")))
+
+
+def digest_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``kept_sha256`` instead of ``text``: the SHA-256 of its words, joined by single spaces."""
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return docs.withColumn("kept_sha256", F.sha2(words, 256)).drop("text")
 
 
 def mix_by_weight(docs: DataFrame) -> DataFrame:

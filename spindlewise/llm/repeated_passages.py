@@ -15,7 +15,6 @@ Occurrences travel as packed arrays, dealt by hash. Windows are compared by a
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -171,22 +170,22 @@ def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFr
     return some, none.withColumn("places", F.lit(None).cast("binary"))
 
 
-def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[int, int, str]:
-    """Words of text ``k``, how many the windows at ``places`` cover, and the hash of the rest."""
+def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[bytes, int, int]:
+    """Text ``k`` without the words that the windows at ``places`` cover, its words before, and how many went."""
     begin, end = int(words.first[k]), int(words.first[k + 1])
     count = end - begin
-    text = words.data[words.offsets[k] : words.offsets[k + 1]].tobytes()
-    kept = text.split()
-    removed = 0
-    if places:
-        steps = np.zeros(count + 1, dtype=np.int64)
-        starts = np.unique(np.frombuffer(places, "<i4"))
-        steps[starts] += 1
-        np.subtract.at(steps, starts + width, 1)
-        covered = np.cumsum(steps[:-1]) > 0
-        removed = int(covered.sum())
-        kept = [w for w, gone in zip(kept, covered.tolist(), strict=True) if not gone]
-    return count, removed, hashlib.sha256(b" ".join(kept)).hexdigest()
+    text = words.data[words.offsets[k] : words.offsets[k + 1]]
+    if not places:
+        return text.tobytes(), count, 0
+    steps = np.zeros(count + 1, dtype=np.int64)
+    starts = np.unique(np.frombuffer(places, "<i4"))
+    steps[starts] += 1
+    np.subtract.at(steps, starts + width, 1)
+    covered = np.cumsum(steps[:-1]) > 0
+    # A word goes with the white space after it.
+    bounds = np.concatenate((words.starts[begin:end], words.offsets[k + 1 : k + 2])) - words.offsets[k]
+    kept = np.concatenate((np.ones(bounds[0], dtype=bool), np.repeat(~covered, np.diff(bounds))))
+    return text[kept].tobytes(), count, int(covered.sum())
 
 
 def _cut(width: int):
@@ -197,8 +196,9 @@ def _cut(width: int):
                 n = len(words.first) - 1
                 done = [_finished(words, k, places[begin + k] or b"", width) for k in range(n)]
                 yield pa.record_batch([batch.column(0).slice(begin, n)] + [
-                    pa.array([d[c] for d in done], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.string()))],
-                    names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+                    pa.array([d[0] for d in done], pa.binary()).cast(pa.string()),
+                    pa.array([d[1] for d in done], pa.int64()), pa.array([d[2] for d in done], pa.int64())],
+                    names=["doc_id", "text", "n_words", "n_removed"])
     return run
 
 
@@ -206,16 +206,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """Remove each word inside a run of ``width`` words that also starts in a document with a smaller id.
 
     Words are split at ASCII white space and compared as they are. Returns one
-    row for each id: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``,
-    the SHA-256 of the words left, joined by single spaces. The first document
-    with a passage keeps it, and repeats inside one document stay. Null and
-    empty texts have no words. Rows without an id are left out, and an id that
+    row for each id: ``doc_id``, ``text`` (what is left, with its line breaks and
+    spaces), ``n_words`` (before) and ``n_removed``. The first document with a
+    passage keeps it, and repeats inside one document stay. Null texts become
+    empty. Rows without an id are left out, and an id that
     comes several times keeps its smallest text. Other columns are not read.
     """
     docs = one_text_per_id(docs, id_col, text_col)
     half = (width + 1) // 2
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    result = "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    result = "doc_id long, text string, n_words long, n_removed long"
     places = _by_document(docs.mapInArrow(_half_windows(width, half, buckets), _DEALT), last=False)
     some, none = _with_places(docs, places)
     some = saved(some, "passages_open")

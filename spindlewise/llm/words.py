@@ -100,7 +100,7 @@ def window_hashes(hashes: np.ndarray, width: int, seed: int = 7) -> np.ndarray:
     factors = np.random.Generator(np.random.PCG64(seed)).integers(0, 2**63, width, dtype=np.uint64)
     out = np.zeros(len(hashes), dtype=np.uint64)
     for k, factor in enumerate(factors * np.uint64(2) + np.uint64(1)):
-        out[: len(hashes) - k] += hashes[k:] * factor
+        out[: max(len(hashes) - k, 0)] += hashes[k:] * factor
     return mix(out)
 
 

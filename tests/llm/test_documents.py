@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spindlewise.llm import jaccard_join
 from spindlewise.llm.decontaminate import benchmark_leaks
 from spindlewise.llm.jaccard_join import jaccard_components
+from spindlewise.llm.jobs import digest_words
 from spindlewise.llm.language_model import score_texts
 from spindlewise.llm.repeated_passages import remove_repeated_passages
 
@@ -89,10 +90,17 @@ def test_repeated_passages_match_all_windows(docs, texts):
                 gone |= set(range(k, k + 13))
         kept = " ".join(x for k, x in enumerate(w) if k not in gone)
         want[i] = (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in digest_words(remove_repeated_passages(docs)).collect()}
     assert got == want
 
 
+def test_texts_without_repeated_passages_keep_their_layout(spark):
+    passage = "\n".join(f"p{k}" for k in range(15))
+    rows = [(1, f"one\t {passage}\nend"), (2, f" é  two\n\n{passage}\n last  line\n"), (3, "short\n text "), (4, passage), (5, None)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: " é  two\n\nlast  line\n", 3: "short\n text ", 4: "", 5: ""}
+
+
 def test_benchmark_leaks_match_containment(spark, docs, texts):
     items = [(k, " ".join(words(texts[i][1])[a : a + 30]).upper()) for k, (i, a) in enumerate([(45, 20), (90, 3), (3, 0), (165, 0)])]
     items += [(7, "far too short"), (8, None), (9, "none of these words occurs anywhere in any document at all")]
