@@ -110,6 +110,13 @@ def test_benchmark_leaks_match_containment(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) >= 4
 
 
+def test_short_benchmark_items_are_found_as_runs_of_their_own_length(spark):
+    docs = [(1, "so the Answer\tis forty two indeed"), (2, "the answer was forty two"), (3, "42"), (4, ""), (5, None)]
+    items = [(1, "answer is  forty two"), (2, "42"), (3, ""), (4, "Forty Two"), (5, "the answer was forty two"), (6, None)]
+    got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.shared) for r in got.collect()) == [(1, 1, 1), (1, 4, 1), (2, 4, 1), (2, 5, 1), (3, 2, 1)]
+
+
 def test_likelihood_counts_are_exact_and_the_model_beats_them(docs, texts):
     rows = score_texts(docs).collect()
     tokens = {i: words((t or "").translate(LOWER)) + [""] for i, t in texts}
