@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlewise.llm.decontaminate import benchmark_leaks
+from spindlewise.llm.digests import digest_lists
 from spindlewise.llm.jaccard_join import jaccard_components
 from spindlewise.llm.language_model import score_texts
 from spindlewise.llm.mixing import mix_sources
 from spindlewise.llm.near_vectors import near_vectors
+from spindlewise.llm.prefix_trie import prefix_trie
 from spindlewise.llm.quality import score_quality
 from spindlewise.llm.repeated_passages import remove_repeated_passages
 from spindlewise.llm.secrets import find_secrets
@@ -85,3 +87,11 @@ def score_likelihood(spark: SparkSession, base: str) -> DataFrame:
 def classify_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of each document, learned from the labelled ones."""
     return score_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def share_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """What conversations with shared openings save, for every node of their trie, with a digest of those that end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    return nodes.join(digest_lists(ends, ["high", "low"], "conv_id"), ["high", "low"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
