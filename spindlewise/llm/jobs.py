@@ -16,6 +16,7 @@ from spindlewise.llm.jaccard_join import jaccard_components
 from spindlewise.llm.language_model import score_texts
 from spindlewise.llm.mixing import mix_sources
 from spindlewise.llm.near_vectors import near_vectors
+from spindlewise.llm.phrases import collocations
 from spindlewise.llm.prefix_trie import prefix_trie
 from spindlewise.llm.quality import score_quality
 from spindlewise.llm.repeated_passages import remove_repeated_passages
@@ -95,3 +96,8 @@ def share_openings(turns: DataFrame, conversations: DataFrame | None = None) ->
     return nodes.join(digest_lists(ends, ["high", "low"], "conv_id"), ["high", "low"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """Phrases of each language whose words belong together most."""
+    return collocations(_table(spark, base, "documents"))
