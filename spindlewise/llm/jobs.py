@@ -22,6 +22,7 @@ from spindlewise.llm.quality import score_quality
 from spindlewise.llm.repeated_passages import remove_repeated_passages
 from spindlewise.llm.secrets import find_secrets
 from spindlewise.llm.sharding import shard_documents
+from spindlewise.llm.top_products import top_products
 
 #: Texts from this many characters on are long-form.
 LONG_FORM = 8000
@@ -101,3 +102,12 @@ def share_openings(turns: DataFrame, conversations: DataFrame | None = None) ->
 def mine_collocations(spark: SparkSession, base: str) -> DataFrame:
     """Phrases of each language whose words belong together most."""
     return collocations(_table(spark, base, "documents"))
+
+
+def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 embeddings with the largest products with each twentieth one, in steps of 1/64."""
+    vectors = _table(spark, base, "embeddings")
+    sound = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = vectors.filter(sound).select("vec_id", steps.alias("vector"))
+    return top_products(vectors, vectors.filter("vec_id % 20 = 0"))
