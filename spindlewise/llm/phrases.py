@@ -69,15 +69,19 @@ def _summed(names: np.ndarray, uses: np.ndarray | None = None) -> tuple[np.ndarr
     return names[begins], np.add.reduceat(uses, begins) if len(begins) else uses
 
 
-def _summaries(longest: int):
-    """Uses of each phrase among a task's texts."""
+def _summaries(longest: int, buckets: int):
+    """Uses of each phrase among a task's texts: a row for each bucket of names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
 
         def flush() -> pa.RecordBatch:
             names, uses = _summed(np.concatenate(kept))
             kept.clear()
-            return pa.record_batch([pa.array(names.view(np.int64)), pa.array(uses, pa.int64())], names=["phrase", "uses"])
+            # A bucket is a range of names, so its own are neighbours.
+            ends = np.searchsorted(names >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(buckets))
+            ends = pa.array(ends, pa.int32())
+            return pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), pa.ListArray.from_arrays(ends, pa.array(names.view(np.int64))),
+                                    pa.ListArray.from_arrays(ends, pa.array(uses, pa.int32()))], names=["bucket", "phrases", "uses"])
 
         for batch in batches:
             language = batch.column(1).to_numpy().view(np.uint64)
@@ -130,8 +134,8 @@ def _merged(least: int):
             waiting.clear()
 
         for batch in batches:
-            waiting.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
-            size += batch.num_rows
+            waiting.append((batch.column(1).flatten().to_numpy().view(np.uint64), batch.column(2).flatten().to_numpy()))
+            size += len(waiting[-1][0])
             if size >= max(COUNT_WINDOW // 4, len(summary.names)):
                 merge()
                 size = 0
@@ -173,24 +177,42 @@ def _spelled(words: Words, ends: np.ndarray, begins: np.ndarray, size: int) -> p
 
 
 def _exact_uses(longest: int, shared):
-    """Uses of each surviving phrase in each slice of text, and (as a null phrase) of all words."""
+    """Uses of each surviving phrase among a task's texts, and (as a null phrase) of all words."""
+    columns = ["lang", "phrase", "width", "uses"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, flags = shared.value
+        kept, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            names, langs, texts, widths, uses = zip(*kept, strict=True)
+            kept.clear()
+            _, first, own = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+            uses = np.bincount(own, np.concatenate(uses), len(first)).astype(np.int64)
+            first = pa.array(first)
+            return pa.record_batch([pa.concat_arrays(langs).take(first), pa.concat_arrays(texts).take(first),
+                                    pa.concat_arrays(widths).take(first), pa.array(uses)], names=columns)
+
         for batch in batches:
             language = batch.column(1).to_numpy().view(np.uint64)
             for begin, words in slices(_with_breaks(batch.column(0)), lower=True):
                 text, ends = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first)), words.ends()
                 n = len(words.first) - 1
                 yield pa.record_batch([batch.column(2).slice(begin, n), pa.nulls(n, pa.string()), pa.array(np.ones(n, np.int32)),
-                                       pa.array(np.diff(words.first), pa.int64())], names=["lang", "phrase", "width", "uses"])
-                for size, (names, begins) in enumerate(_runs(words, language[begin:], longest), 1):
+                                       pa.array(np.diff(words.first), pa.int64())], names=columns)
+                for width, (names, begins) in enumerate(_runs(words, language[begin:], longest), 1):
                     bit = names >> np.uint64(64 - bits)
                     passed = np.flatnonzero(flags[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    _, first, uses = np.unique(names[passed], return_index=True, return_counts=True)
+                    found, first, uses = np.unique(names[passed], return_index=True, return_counts=True)
                     begins = begins[passed[first]]
-                    yield pa.record_batch([batch.column(2).take(pa.array(begin + text[begins])), _spelled(words, ends, begins, size),
-                                           pa.array(np.full(len(begins), size, np.int32)), pa.array(uses, pa.int64())],
-                                          names=["lang", "phrase", "width", "uses"])
+                    kept.append((found, batch.column(2).take(pa.array(begin + text[begins])), _spelled(words, ends, begins, width),
+                                 pa.array(np.full(len(begins), width, np.int32)), uses))
+                    size += len(found)
+                if size >= COUNT_WINDOW // 4:
+                    yield flush()
+                    size = 0
+        if kept:
+            yield flush()
     return run
 
 
@@ -202,8 +224,9 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     docs = docs.select(F.col(text_col).cast("string").alias("text"), F.xxhash64(lang).alias("language"), lang.alias("lang"))
-    names = docs.select("text", "language").mapInArrow(_summaries(longest), "phrase long, uses long")
-    frequent = saved(names.repartition("phrase").mapInArrow(_merged(least), "phrase long"), "frequent_phrases")
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summaries = docs.select("text", "language").mapInArrow(_summaries(longest, buckets), "bucket int, phrases array<long>, uses array<int>")
+    frequent = saved(summaries.repartition("bucket").mapInArrow(_merged(least), "phrase long"), "frequent_phrases")
     shared = docs.sparkSession.sparkContext.broadcast(_bit_map(frequent))
     uses = docs.mapInArrow(_exact_uses(longest, shared), "lang string, phrase string, width int, uses long")
     uses = uses.groupBy("lang", "phrase", "width").agg(F.sum("uses").alias("uses"))
