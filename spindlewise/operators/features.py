@@ -48,6 +48,14 @@ def state_of(cut: Cut, value: Column | None = None) -> Column:
     )
 
 
+def state_number(value: Column, cuts: list[float]) -> Column:
+    """State of a value between sorted ``cuts``, from 1 for the lowest; a value equal
+    to a cut is above it. NULL and NaN have none. Between equal cuts there is a
+    state that no value has."""
+    above = sum(((value >= F.lit(float(cut))).cast("int") for cut in cuts), F.lit(1))
+    return F.when(~F.isnan(value), above)
+
+
 def discretize(df: DataFrame, cuts: tuple[Cut, ...] = DEFAULT_CUTS) -> DataFrame:
     """Add one state column per cut."""
     return df.withColumns({c.state_column: state_of(c) for c in cuts})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spindlewise.functions.time import MICROS_PER_HOUR, epoch_micros
 from spindlewise.operators import bayes
-from spindlewise.operators.features import STATE_COLUMNS
+from spindlewise.operators.features import STATE_COLUMNS, state_number
 from spindlewise.operators.ranking import with_global_row_number
 from spindlewise.operators.sequence import with_next_later
 
@@ -60,11 +60,7 @@ def sensor_bands(readings: DataFrame, cuts: dict[str, list[float]]) -> DataFrame
     ``readings`` carry ``overheat``, NULL where they have no label. Band 1 is the
     lowest; a value equal to a cut is above it. Missing values have no band.
     """
-    def band(sensor: str) -> Column:
-        above = sum(((F.col(sensor) >= cut).cast("int") for cut in cuts[sensor]), F.lit(1))
-        return F.when(~F.isnan(sensor), above)
-
-    bands = F.array(*[F.struct(F.lit(s).alias("sensor"), band(s).alias("band")) for s in cuts])
+    bands = F.array(*[F.struct(F.lit(s).alias("sensor"), state_number(F.col(s), own).alias("band")) for s, own in cuts.items()])
     month = F.trunc(F.to_date("ts"), "month").alias("month")
     counted = readings.select(month, "overheat", F.inline(bands)).filter("band IS NOT NULL").groupBy(
         "month", "sensor", "band").agg(

@@ -1,30 +1,70 @@
 """Exact quantiles with linear interpolation, computed without one big group.
 
 The usual exact aggregate keeps every distinct value of a column in one task.
-Here the values are first counted per distinct value (a partial, map-side
-aggregation), then each wanted rank is located by repeatedly splitting the
-value range into equal-width buckets and counting rows per bucket, narrowing
-to the bucket holding the rank. Only a small per-bucket summary reaches the
-driver. Once a bucket holds few distinct values, a running sum over that
-bucket alone picks the exact value.
+Here mergeable sketches first give two values close below and above each wanted
+rank. If few enough rows lie between them, these are counted by value and the
+rank is picked from the counts. Otherwise one more pass counts exactly what
+lies below, at and between the two, and the search goes on between them, a few
+hundred times narrower. So no pass moves single values, but for the last few,
+and the range of the values does not matter: infinite ones are values as any.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Narrow until the bucket holding a rank has at most this many distinct values.
-FINAL_BUCKET_VALUES = 50_000
-BUCKETS_PER_PASS = 1024
-MAX_PASSES = 12
+#: Values are moved only when at most about this many rows are left for a rank.
+FINAL_ROWS = 100_000
+STEPS = 1000
+ACCURACY = 10_000
 
 
-def _value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
-    clean = df.filter(F.col(value).isNotNull() & ~F.isnan(value))
-    return clean.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumnRenamed(value, "_v")
+@dataclass
+class _Search:
+    """Bounds of the values at ranks ``rank`` and ``rank + 1``; they lie strictly inside unless ``closed``."""
+
+    rank: int
+    last: int
+    low: float | None = None
+    high: float | None = None
+    below: int = 0
+    closed: bool = False
+
+    def approach(self, rows: int, steps: list[float]) -> int:
+        """Narrow to two steps of a sketch of the rows inside; returns how many they may hold between them."""
+        first = (self.rank - self.below) * STEPS // rows - 1
+        last = -(-(self.last - self.below + 1) * STEPS // rows) + 1
+        self.low, self.high = steps[max(first, 0)], steps[min(last, STEPS)]
+        return (last - first + 1) * rows // STEPS
+
+    def settle(self, below: int, at_low: int, between: int, at_high: int, least: float | None, most: float | None) -> None:
+        """Use exact counts to close the bounds, or to go on strictly between them."""
+        inside, above = below + at_low, below + at_low + between
+        if not below <= self.rank <= self.last < above + at_high:
+            raise ArithmeticError("a quantile sketch missed its rank")
+        if self.last < inside:
+            self.high = self.low
+        elif self.rank >= above:
+            self.low = self.high
+        elif self.rank < inside:
+            self.high = self.high if least is None else least
+        elif self.last >= above:
+            self.low = most
+        elif between > FINAL_ROWS:
+            self.below = inside
+            return
+        self.closed = True
+
+
+def _bounded(values: DataFrame, searches: dict) -> DataFrame:
+    """``values`` with the bounds of each search in their group."""
+    rows = [(g, q, s.low, s.high) for (g, q), s in searches.items()]
+    bounds = values.sparkSession.createDataFrame(rows, f"g {values.schema['g'].dataType.simpleString()}, q double, low double, high double")
+    return values.join(F.broadcast(bounds), "g")
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: list[float]) -> DataFrame:
@@ -32,79 +72,40 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probabilities: list[f
     (linear interpolation between closest ranks; NULL and NaN skipped).
 
     The number of groups must be small (it is a handful of sensor columns).
+    ``df`` is read two to four times, so save it first if it is costly to make.
     """
-    spark = df.sparkSession
-    counts = _value_counts(df, group, value).persist()
-    try:
-        stats = counts.groupBy(group).agg(
-            F.sum("_c").alias("n"),
-            F.count(F.lit(1)).alias("distinct"),
-            F.min("_v").alias("lo"),
-            F.max("_v").alias("hi"),
-        ).collect()
-        # One target per (group, rank) holding the bracket [lo, hi] and the rows below it.
-        targets: dict[tuple, dict] = {}
-        wanted: list[tuple] = []
-        for s in stats:
-            n = s["n"]
-            for q in probabilities:
-                pos = q * (n - 1)
-                for r in {math.floor(pos), math.ceil(pos)}:
-                    targets[(s[group], r)] = {"lo": s["lo"], "hi": s["hi"], "below": 0,
-                                              "distinct": s["distinct"]}
-                wanted.append((s[group], q, n, pos))
-        for _ in range(MAX_PASSES):
-            open_targets = {k: t for k, t in targets.items()
-                            if t["distinct"] > FINAL_BUCKET_VALUES and t["lo"] < t["hi"]}
-            if not open_targets:
-                break
-            bounds = spark.createDataFrame(
-                [(g, r, t["lo"], t["hi"]) for (g, r), t in open_targets.items()],
-                f"{group} string, _r long, _lo double, _hi double",
-            )
-            bucket = F.least(
-                F.width_bucket("_v", "_lo", "_hi", F.lit(BUCKETS_PER_PASS)), F.lit(BUCKETS_PER_PASS)
-            )
-            summary = (
-                counts.join(F.broadcast(bounds), group)
-                .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-                .groupBy(group, "_r", bucket.alias("_b"))
-                .agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct"),
-                     F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-                .collect()
-            )
-            by_target: dict[tuple, list] = {}
-            for row in summary:
-                by_target.setdefault((row[group], row["_r"]), []).append(row)
-            for key, rows in by_target.items():
-                t = targets[key]
-                rank_in = key[1] - t["below"]
-                acc = 0
-                for row in sorted(rows, key=lambda x: x["_b"]):
-                    if acc + row["rows"] > rank_in:
-                        t.update(lo=row["lo"], hi=row["hi"], below=t["below"] + acc,
-                                 distinct=row["distinct"])
-                        break
-                    acc += row["rows"]
-        bounds = spark.createDataFrame(
-            [(g, r, t["lo"], t["hi"], t["below"]) for (g, r), t in targets.items()],
-            f"{group} string, _r long, _lo double, _hi double, _below long",
-        )
-        w = Window.partitionBy(group, "_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        picked = (
-            counts.join(F.broadcast(bounds), group)
-            .filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-            .filter(F.col("_cum") > F.col("_r"))
-            .groupBy(group, "_r")
-            .agg(F.min("_v").alias("_at"))
-            .collect()
-        )
-        at = {(row[group], row["_r"]): row["_at"] for row in picked}
-        out = []
-        for g, q, n, pos in wanted:
-            lo_v, hi_v = at[(g, math.floor(pos))], at[(g, math.ceil(pos))]
-            out.append((g, float(q), lo_v + (pos - math.floor(pos)) * (hi_v - lo_v), int(n)))
-        return spark.createDataFrame(out, f"{group} string, q double, value double, n long")
-    finally:
-        counts.unpersist()
+    values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter("v IS NOT NULL AND NOT isnan(v)")
+    steps = F.percentile_approx("v", [k / STEPS for k in range(STEPS + 1)], ACCURACY).alias("steps")
+    size = F.count(F.lit(1)).alias("n")
+    sizes, searches, wide = {}, {}, {}
+    for row in values.groupBy("g").agg(size, steps).collect():
+        sizes[row.g] = row.n
+        for q in probabilities:
+            place = q * (row.n - 1)
+            search = searches[row.g, float(q)] = _Search(math.floor(place), math.ceil(place))
+            if search.approach(row.n, row.steps) > FINAL_ROWS:
+                wide[row.g, float(q)] = search
+    while wide:
+        inside = (F.col("v") > F.col("low")) & (F.col("v") < F.col("high"))
+        counts = _bounded(values, wide).groupBy("g", "q").agg(
+            F.count_if(F.col("v") < F.col("low")), F.count_if(F.col("v") == F.col("low")), F.count_if(inside),
+            F.count_if((F.col("v") == F.col("high")) & (F.col("low") < F.col("high"))), F.min(F.when(inside, F.col("v"))), F.max(F.when(inside, F.col("v"))))
+        for g, q, *found in counts.collect():
+            wide[g, q].settle(*found)
+        wide = {k: s for k, s in wide.items() if not s.closed}
+        if wide:
+            for row in _bounded(values, wide).filter(inside).groupBy("g", "q").agg(size, steps).collect():
+                wide[row.g, row.q].approach(row.n, row.steps)
+
+    # All rows below the bounds count as one value, the null one.
+    near = _bounded(values, searches).filter("v <= high").groupBy("g", "q", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(size)
+    up_to = Window.partitionBy("g", "q").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = values.sparkSession.createDataFrame([(g, q, s.rank, s.last) for (g, q), s in searches.items()],
+                                                f"g {values.schema['g'].dataType.simpleString()}, q double, rank long, last long")
+    at = lambda rank: F.min(F.when(F.col("up_to") > F.col(rank), F.col("v"))).alias(rank)
+    found = near.withColumn("up_to", F.sum("n").over(up_to)).join(F.broadcast(ranks), ["g", "q"]).groupBy("g", "q").agg(at("rank"), at("last"))
+    out = []
+    for g, q, low, high in found.collect():
+        part = q * (sizes[g] - 1) % 1
+        out.append((g, q, low if low == high or not part else low + part * (high - low), sizes[g]))
+    return df.sparkSession.createDataFrame(out, f"{group} {values.schema['g'].dataType.simpleString()}, q double, value double, n long")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import logging
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from spindlewise.functions.parse import (
     timestamp_problem,
 )
 from spindlewise.functions.time import day_bucket
-from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports
+from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports, sensor_states
 from spindlewise.operators.classifier import area_under_roc, score, train_classifier
 from spindlewise.operators.features import DEFAULT_CUTS
 from spindlewise.operators.ingest import (
@@ -161,7 +163,7 @@ def discretize_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_discretization_cuts(spark: SparkSession, base: str) -> DataFrame:
     sensors = [c.sensor for c in DEFAULT_CUTS]
-    clean = inputs.readings(spark, base, sensors)
+    clean = cut_lineage(inputs.readings(spark, base, sensors).select(*sensors))
     entries = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in sensors])
     long = clean.select(F.inline(entries))
     cuts = exact_quantiles(long, "sensor", "value", [0.1, 0.5, 0.9])
@@ -274,6 +276,41 @@ def score_with_trained_network(spark: SparkSession, base: str) -> DataFrame:
 CLASSIFIER_SPLIT = "2026-04-01 00:00:00"
 
 
+def choose_sensor_states(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the overheat network with two to five states a sensor on readings after those it learned from.
+
+    Each number of states cuts the sensors into equal shares. The best one's
+    cuts and tables are saved.
+    """
+    run, sensors, choices = new_run_dir(spark, "choose_sensor_states"), list(sensor_states.SENSORS), range(2, 6)
+    later = F.col("ts") >= F.lit(CLASSIFIER_SPLIT).cast("timestamp_ntz")
+    rows = cut_lineage(inputs.labelled(spark, base, sensors).select(*sensors, "overheat", later.alias("later")))
+    values = rows.filter("NOT later").select(F.inline(F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in sensors])))
+    shares = sorted({i / k for k in choices for i in range(1, k)})
+    at = {(r.sensor, r.q): round(r.value, 6) for r in exact_quantiles(values, "sensor", "value", shares).collect()}
+    cuts = {k: {s: [at[s, i / k] for i in range(1, k) if (s, i / k) in at] for s in sensors} for k in choices}
+    counted = [sensor_states.state_patterns(sensor_states.with_states(rows, cuts[k]), "later").withColumn("k", F.lit(k)) for k in choices]
+    found = reduce(DataFrame.unionByName, counted).toPandas()  # at most 2 * (k + 1)**3 patterns for either part
+    report, networks = [], {}
+    for k in choices:
+        own = found[found["k"] == k]
+        patterns = own[[*sensor_states.SENSORS.values(), "overheat"]].fillna(0).to_numpy(np.int64)
+        count, test = own["readings"].to_numpy(np.float64), own["later"].to_numpy(bool)
+        networks[k], _ = sensor_states.fit_states(patterns[~test], count[~test], [k] * 3)
+        asked = patterns[test].copy()
+        for column in range(3):  # a state that was never seen in training says nothing
+            asked[~np.isin(asked[:, column], patterns[~test][:, column]), column] = 0
+        asked[:, 3] = -1
+        loss, area = sensor_states.prediction_quality(sensor_states.posteriors(networks[k], asked)[:, 2], patterns[test][:, 3], count[test])
+        report.append((k, *(cuts[k][s] for s in sensors), int(count[~test].sum()), int(count[test].sum()), loss, area))
+    best = min(report, key=lambda r: (r[6] if r[6] is not None else float("inf"), r[0]))[0]
+    spark.createDataFrame(list(cuts[best].items()), "sensor string, cuts array<double>").coalesce(1).write.parquet(f"{run}/cuts")
+    spark.createDataFrame(sensor_states.table_rows(networks[best]), bayes.CPT_SCHEMA).coalesce(1).write.parquet(f"{run}/cpt")
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in report], "states int, vibration_cuts array<double>, coolant_cuts array<double>, temp_cuts array<double>, "
+        "train_rows bigint, test_rows bigint, log_loss double, auc double, chosen boolean")
+
+
 def train_overheat_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Train on readings before April 2026, score the rest; save the model and
     report the area under the ROC curve on the scored readings."""

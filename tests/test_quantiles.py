@@ -1,17 +1,19 @@
-"""Exact quantiles against NumPy, including the bucket-narrowing passes."""
+"""Exact quantiles against NumPy, including the passes that narrow the search."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
 from spindlewise.operators import quantiles
 
 
-@pytest.mark.parametrize("final_values", [50_000, 7])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, final_values):
-    monkeypatch.setattr(quantiles, "FINAL_BUCKET_VALUES", final_values)
-    monkeypatch.setattr(quantiles, "BUCKETS_PER_PASS", 4)
+@pytest.mark.parametrize("final_rows", [100_000, 7])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, final_rows):
+    monkeypatch.setattr(quantiles, "FINAL_ROWS", final_rows)
+    monkeypatch.setattr(quantiles, "STEPS", 20)
     rng = np.random.default_rng(7)
     data = {
         "skewed": np.concatenate([np.full(500, 3.0), rng.exponential(5, 700), [1e6, -1e6]]),
@@ -27,3 +29,15 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, final_values):
         for q in qs:
             assert got[(g, q)] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-9), (g, q)
     assert got[("tiny", 0.25)] == 1.75 and got[("tiny", 0.5)] == 2.5 and got[("tiny", 0.75)] == 4.75
+
+
+def test_infinite_values_and_ties_are_narrowed_too(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "FINAL_ROWS", 10)
+    monkeypatch.setattr(quantiles, "STEPS", 20)
+    values = [float("-inf")] * 30 + [1.0] * 400 + [1.5 + k / 1e6 for k in range(1000)] + [2.0] * 400 + [float("inf")] * 170
+    df = spark.createDataFrame([("a", v) for v in values], "g string, v double")
+    qs = [0.0, 0.01, 0.1, 0.3, 0.5, 0.65, 0.8, 0.95, 1.0]
+    got = {r.q: r.value for r in quantiles.exact_quantiles(df, "g", "v", qs).collect()}
+    for q in qs:
+        low, high = (values[rank(q * 1999)] for rank in (math.floor, math.ceil))
+        assert got[q] == pytest.approx(low if low == high else low + q * 1999 % 1 * (high - low), rel=1e-12)
