@@ -32,6 +32,7 @@ DICTIONARY = 1 << 17  # frequent words whose counts every task knows; others are
 DIMENSIONS = 24
 NOISE = 32
 BATCH = 2048
+SCORED = 50_000  # tokens whose vectors are held at once
 
 END = np.uint64(1)  # stands for the end of a text
 
@@ -175,9 +176,11 @@ def _score(shared, all_uses: int, distinct: int):
             for begin, words in slices(batch.column(1), lower=True):
                 hashes, ending, first = tokens(words)
                 now, uses = vocabulary.look_up(hashes, ending)
-                one, two = _before(now, first, start)
-                q = p["R"][one] * p["c"][0] + p["R"][two] * p["c"][1]
-                score = ((q * p["T"][now]).sum(axis=1) + p["b"][now] - sums[one, two]) / np.log(10)
+                before, score = _before(now, first, start), np.empty(len(now))
+                for k in range(0, len(now), SCORED):
+                    (one, two), own = before[:, k : k + SCORED], now[k : k + SCORED]
+                    q = p["R"][one] * p["c"][0] + p["R"][two] * p["c"][1]
+                    score[k : k + SCORED] = ((q * p["T"][own]).sum(axis=1) + p["b"][own] - sums[one, two]) / np.log(10)
                 known = np.where(uses >= 0, np.log10(np.maximum(uses, 0) + 0.5), 0.0)
                 base = known - np.log10(all_uses + 0.5 * (distinct + 1))
                 score = score + np.where(now >= vocabulary.classes, known - rest[np.maximum(now - vocabulary.classes, 0)], 0.0)

@@ -21,14 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlewise.llm.bit_maps import bit_map
 from spindlewise.llm.storage import saved
 from spindlewise.llm.words import Words, mix, slices, window_hashes
 
 #: Phrases whose repeats a task sums up together.
 COUNT_WINDOW = 4_000_000
-#: The bit map of surviving phrases has 2**MAP_BITS bits at most.
-MAP_BITS = 29
-PIECE_BITS = 20
 
 _FEED = 10
 _flat = np.arange(256, dtype=np.uint8)
@@ -145,23 +143,6 @@ def _merged(least: int):
     return run
 
 
-def _bit_map(phrases: DataFrame) -> tuple[int, np.ndarray]:
-    """A bit for each value of the first bits of a name: do any of ``phrases`` begin so?"""
-    bits = min(MAP_BITS, max(PIECE_BITS, (16 * phrases.count()).bit_length()))
-
-    def piece(table: pa.Table) -> pa.Table:
-        flags = np.zeros(1 << PIECE_BITS, bool)
-        flags[table["bit"].to_numpy() & (len(flags) - 1)] = True
-        return pa.table({"piece": table["piece"][:1], "flags": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
-
-    used = phrases.select(F.shiftrightunsigned("phrase", 64 - bits).alias("bit")).distinct()
-    pieces = used.withColumn("piece", F.shiftright("bit", PIECE_BITS)).groupBy("piece").applyInArrow(piece, "piece long, flags binary")
-    flags = np.zeros((1 << (bits - PIECE_BITS), (1 << PIECE_BITS) // 8), np.uint8)
-    for row in pieces.toLocalIterator():
-        flags[row.piece] = np.frombuffer(row.flags, np.uint8)
-    return bits, flags.ravel()
-
-
 def _spelled(words: Words, ends: np.ndarray, begins: np.ndarray, size: int) -> pa.Array:
     """The runs of ``size`` words from ``begins`` on, in lower case and joined by single spaces."""
     at = (begins[:, None] + np.arange(size)).ravel()
@@ -181,7 +162,7 @@ def _exact_uses(longest: int, shared):
     columns = ["lang", "phrase", "width", "uses"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, flags = shared.value
+        survivors = shared.value
         kept, size = [], 0
 
         def flush() -> pa.RecordBatch:
@@ -201,8 +182,7 @@ def _exact_uses(longest: int, shared):
                 yield pa.record_batch([batch.column(2).slice(begin, n), pa.nulls(n, pa.string()), pa.array(np.ones(n, np.int32)),
                                        pa.array(np.diff(words.first), pa.int64())], names=columns)
                 for width, (names, begins) in enumerate(_runs(words, language[begin:], longest), 1):
-                    bit = names >> np.uint64(64 - bits)
-                    passed = np.flatnonzero(flags[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                    passed = np.flatnonzero(survivors.has(names))
                     found, first, uses = np.unique(names[passed], return_index=True, return_counts=True)
                     begins = begins[passed[first]]
                     kept.append((found, batch.column(2).take(pa.array(begin + text[begins])), _spelled(words, ends, begins, width),
@@ -227,7 +207,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     summaries = docs.select("text", "language").mapInArrow(_summaries(longest, buckets), "bucket int, phrases array<long>, uses array<int>")
     frequent = saved(summaries.repartition("bucket").mapInArrow(_merged(least), "phrase long"), "frequent_phrases")
-    shared = docs.sparkSession.sparkContext.broadcast(_bit_map(frequent))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_map(frequent, "phrase"))
     uses = docs.mapInArrow(_exact_uses(longest, shared), "lang string, phrase string, width int, uses long")
     uses = uses.groupBy("lang", "phrase", "width").agg(F.sum("uses").alias("uses"))
     return uses.filter((F.col("uses") >= least) | F.col("phrase").isNull())

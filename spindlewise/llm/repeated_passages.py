@@ -1,16 +1,18 @@
 """Removal of passages that repeat across documents.
 
-Level-wise doubling: windows of about half the wanted length are compared
-first, and only those found in several documents are extended to the full
-length. Of the half windows it is enough to look at one for each full window,
-the one with the smallest hash: equal full windows choose the same one. The
-search ends at the wanted length, since longer repeats cover no further word.
-
-At each level, a task settles what repeats among its own documents and sends
-one document's occurrences of each window on, so a passage that fills a third
-of the corpus meets in one place only once per batch, not once per document.
-Occurrences travel as packed arrays, dealt by hash. Windows are compared by a
-64-bit hash of their words.
+Level-wise doubling: windows of a few words are compared first. Those found in
+several documents are extended to about twice their length and compared again,
+and so on up to the wanted length or until none is left. Of the shorter windows
+it is enough to look at one for each longer window, the one with the smallest
+hash: equal longer windows choose the same one. The search ends at the wanted
+length, since longer repeats cover no further word.
+
+Which windows survived a level is told to all tasks by a bit map of bounded
+size; the next level rules out what it lets pass by chance. At the last level a
+task settles what repeats among its own texts and sends only the first document
+with each window on, so a passage that fills a third of the corpus meets in one
+place once per task, not once per document. Windows are compared by a 64-bit
+hash of their words.
 """
 
 from __future__ import annotations
@@ -19,15 +21,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlewise.llm.bit_maps import BitMap, bit_map
 from spindlewise.llm.rows import one_text_per_id
 from spindlewise.llm.storage import BROADCAST_ROWS, saved
 from spindlewise.llm.words import Words, slices
 
-_ENTRY = np.dtype([("window", "<u8"), ("doc", "<i8"), ("place", "<i4")])
-_DEALT = "bucket int, doc_id long, body binary"
+#: The first level has at most this many words.
+FIRST_WORDS = 8
+
+
+def _lengths(width: int) -> list[int]:
+    """Window lengths of all levels, the last being ``width``."""
+    lengths = [width]
+    while lengths[0] > FIRST_WORDS:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
 
 
 def _anchors(words: Words, width: int, half: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,113 +58,74 @@ def _anchors(words: Words, width: int, half: int) -> tuple[np.ndarray, np.ndarra
     return full, chosen
 
 
-def _squeezed(entries: np.ndarray) -> bytes:
-    """Entries as compressed bytes, those of equal weight together."""
-    columns = np.ascontiguousarray(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T)
-    return len(entries).to_bytes(8, "little") + pa.compress(columns.tobytes(), codec="zstd", asbytes=True)
-
-
-def _expanded(body: bytes) -> np.ndarray:
-    size = _ENTRY.itemsize * int.from_bytes(body[:8], "little")
-    columns = np.frombuffer(pa.decompress(body[8:], size, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(columns.reshape(_ENTRY.itemsize, -1).T).view(_ENTRY)[:, 0]
-
-
-def _pack(doc_ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.lexsort((places, doc_ids))
-    doc_ids, places = doc_ids[order], places[order].astype("<i4")
-    cuts = np.flatnonzero(doc_ids[1:] != doc_ids[:-1]) + 1
-    for begin, end in zip([0, *cuts], [*cuts, len(doc_ids)], strict=True):
-        if begin == end:
-            return
-        yield int(doc_ids[begin]), places[begin:end].tobytes()
-
-
-def _repeats(entries: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted entries, with flags: is it the window's smallest document; does
-    the window count as repeated there (at the last level: in a smaller one)."""
-    entries = entries[np.lexsort((entries["doc"], entries["window"]))]
-    new = np.concatenate(([True], entries["window"][1:] != entries["window"][:-1]))
-    group = np.cumsum(new) - 1
-    begins = np.flatnonzero(new)
-    lowest = entries["doc"][begins][group]
-    first = entries["doc"] == lowest
-    if last:
-        return entries, first, ~first
-    highest = entries["doc"][np.concatenate((begins[1:], [len(entries)])) - 1][group]
-    return entries, first, lowest < highest
-
-
-def _deal(entries: np.ndarray, last: bool, buckets: int) -> Iterator[pa.RecordBatch]:
-    if not len(entries):
-        return
-    entries, first, repeated = _repeats(entries, last)
-    found = list(_pack(entries["doc"][repeated], entries["place"][repeated]))
-    sent = entries[first]
-    bucket = (sent["window"] % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    sent, bucket = sent[order], bucket[order]
-    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-    bodies = [(b, None, _squeezed(sent[x:y])) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x]
-    rows = bodies + [(doc % buckets, doc, places) for doc, places in found]
-    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)],
-                          names=["bucket", "doc_id", "body"])
-
-
-def _half_windows(width: int, half: int, buckets: int):
+def _window_hashes(words: Words, length: int) -> np.ndarray:
+    return words.shingles(length, seed=length)
+
+
+def _alive(words: Words, lengths: list[int], maps: list[BitMap]) -> np.ndarray:
+    """For each word: may the window of the next level that starts there repeat?"""
+    length = lengths[len(maps)]
+    alive = np.zeros(len(words.hashes), bool)
+    if not maps:
+        alive[_anchors(words, length, length)[0]] = True
+        return alive
+    before = _alive(words, lengths, maps[:-1])
+    full, chosen = _anchors(words, length, lengths[len(maps) - 1])
+    full, chosen = full[before[chosen]], chosen[before[chosen]]
+    alive[full[maps[-1].has(_window_hashes(words, lengths[len(maps) - 1])[chosen])]] = True
+    return alive
+
+
+def _owners(words: Words, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(words.first, places, side="right") - 1
+
+
+def _short_windows(lengths: list[int], shared):
+    """One window for each longer one that may repeat, once for each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = shared.value
         for batch in batches:
-            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
+            ids = batch.column(0).to_numpy()
             for begin, words in slices(batch.column(1), lower=False):
-                _, chosen = _anchors(words, width, half)
-                chosen = np.unique(chosen)
-                doc = np.searchsorted(words.first, chosen, side="right") - 1
-                part = np.empty(len(chosen), _ENTRY)
-                part["window"], part["doc"] = words.shingles(half)[chosen], ids[begin + doc]
-                part["place"] = chosen - words.first[doc]
-                parts.append(part)
-            yield from _deal(np.concatenate(parts) if parts else np.empty(0, _ENTRY), False, buckets)
+                alive = _alive(words, lengths, maps)
+                chosen = np.unique(_anchors(words, lengths[len(maps) + 1], lengths[len(maps)])[1])
+                chosen = chosen[alive[chosen]]
+                yield pa.record_batch([pa.array(_window_hashes(words, lengths[len(maps)])[chosen].view(np.int64)),
+                                       pa.array(ids[begin + _owners(words, chosen)])], names=["window", "doc_id"])
     return run
 
 
-def _full_windows(width: int, half: int, buckets: int):
+def _full_windows(lengths: list[int], shared):
+    """Windows of full length that may repeat. A null window is settled: an earlier document has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = shared.value
         for batch in batches:
-            ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
-            places = batch.column(2).to_pylist()
+            ids = batch.column(0).to_numpy()
             for begin, words in slices(batch.column(1), lower=False):
-                full, chosen = _anchors(words, width, half)
-                alive = np.zeros(len(words.hashes) + 1, dtype=bool)
-                for k, start in enumerate(words.first[:-1]):
-                    alive[start + np.frombuffer(places[begin + k], "<i4")] = True
-                full = full[alive[chosen]]
-                doc = np.searchsorted(words.first, full, side="right") - 1
-                part = np.empty(len(full), _ENTRY)
-                part["window"], part["doc"] = words.shingles(width, seed=8)[full], ids[begin + doc]
-                part["place"] = full - words.first[doc]
-                parts.append(part)
-            yield from _deal(np.concatenate(parts) if parts else np.empty(0, _ENTRY), True, buckets)
-    return run
-
-
-def _meet(last: bool):
-    def run(table: pa.Table) -> pa.Table:
-        known = table.filter(pa.compute.is_valid(table["doc_id"])).select(["doc_id", "body"])
-        bodies = [x for x, d in zip(table["body"].to_pylist(), table["doc_id"].to_pylist(), strict=True) if d is None]
-        found = []
-        if bodies:
-            entries, _, repeated = _repeats(np.concatenate([_expanded(b) for b in bodies]), last)
-            found = list(_pack(entries["doc"][repeated], entries["place"][repeated]))
-        here = pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "body": pa.array([b for _, b in found], pa.binary())})
-        return pa.concat_tables([known.cast(here.schema), here]).rename_columns(["doc_id", "places"])
+                at = np.flatnonzero(_alive(words, lengths, maps))
+                text = _owners(words, at)
+                window, doc, place = _window_hashes(words, lengths[-1])[at], ids[begin + text], at - words.first[text]
+                order = np.lexsort((doc, window))
+                window, doc, place = window[order], doc[order], place[order]
+                begins = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1]))) if len(window) else at
+                settled = doc > np.repeat(doc[begins], np.diff(np.append(begins, len(doc))))
+                yield pa.record_batch([pa.array(window.view(np.int64), mask=settled), pa.array(doc), pa.array(place, pa.int32())],
+                                      names=["window", "doc_id", "place"])
     return run
 
 
-def _by_document(dealt: DataFrame, last: bool) -> DataFrame:
-    """Places of repeated windows, gathered for each document."""
-    met = dealt.groupBy("bucket").applyInArrow(_meet(last), "doc_id long, places binary")
-    return met.groupBy("doc_id").agg(F.collect_list("places").alias("parts")).select(
-        "doc_id", F.expr("unhex(array_join(transform(parts, p -> hex(p)), ''))").alias("places"))
+def repeated_places(docs: DataFrame, width: int) -> DataFrame:
+    """Where each document (``doc_id``) has windows that an earlier one has too: ``places``, counted in words."""
+    lengths, maps, share = _lengths(width), [], docs.sparkSession.sparkContext.broadcast
+    for _ in lengths[1:]:
+        windows = docs.mapInArrow(_short_windows(lengths, share(maps)), "window long, doc_id long")
+        ends = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        repeated = saved(ends.filter("low < high").select("window"), "repeated_windows")
+        maps = [*maps, bit_map(repeated, "window")]
+    windows = saved(docs.mapInArrow(_full_windows(lengths, share(maps)), "window long, doc_id long, place int"), "passage_windows")
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    later = windows.filter("window is not null").withColumn("first", first).filter("doc_id > first").select("doc_id", "place")
+    return windows.filter("window is null").select("doc_id", "place").unionByName(later).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,18 +140,18 @@ def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFr
         return both.filter("places is not null"), both.filter("places is null")
     some = texts.join(F.broadcast(ids), "doc_id", "left_semi").join(places, "doc_id")
     none = texts.join(F.broadcast(ids), "doc_id", "left_anti")
-    return some, none.withColumn("places", F.lit(None).cast("binary"))
+    return some, none.withColumn("places", F.lit(None).cast("array<int>"))
 
 
-def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[bytes, int, int]:
+def _finished(words: Words, k: int, places: np.ndarray, width: int) -> tuple[bytes, int, int]:
     """Text ``k`` without the words that the windows at ``places`` cover, its words before, and how many went."""
     begin, end = int(words.first[k]), int(words.first[k + 1])
     count = end - begin
     text = words.data[words.offsets[k] : words.offsets[k + 1]]
-    if not places:
+    if not len(places):
         return text.tobytes(), count, 0
     steps = np.zeros(count + 1, dtype=np.int64)
-    starts = np.unique(np.frombuffer(places, "<i4"))
+    starts = np.unique(places)
     steps[starts] += 1
     np.subtract.at(steps, starts + width, 1)
     covered = np.cumsum(steps[:-1]) > 0
@@ -191,10 +164,11 @@ def _finished(words: Words, k: int, places: bytes, width: int) -> tuple[bytes, i
 def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(2).to_pylist()
+            places = batch.column(2).fill_null([])
+            values, ends = places.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(places).to_numpy())))
             for begin, words in slices(batch.column(1), lower=False):
                 n = len(words.first) - 1
-                done = [_finished(words, k, places[begin + k] or b"", width) for k in range(n)]
+                done = [_finished(words, k, values[ends[begin + k] : ends[begin + k + 1]], width) for k in range(n)]
                 yield pa.record_batch([batch.column(0).slice(begin, n)] + [
                     pa.array([d[0] for d in done], pa.binary()).cast(pa.string()),
                     pa.array([d[1] for d in done], pa.int64()), pa.array([d[2] for d in done], pa.int64())],
@@ -213,12 +187,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     comes several times keeps its smallest text. Other columns are not read.
     """
     docs = one_text_per_id(docs, id_col, text_col)
-    half = (width + 1) // 2
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     result = "doc_id long, text string, n_words long, n_removed long"
-    places = _by_document(docs.mapInArrow(_half_windows(width, half, buckets), _DEALT), last=False)
-    some, none = _with_places(docs, places)
-    some = saved(some, "passages_open")
-    removed = _by_document(some.mapInArrow(_full_windows(width, half, buckets), _DEALT), last=True)
-    cut, whole = _with_places(some.select("doc_id", "text"), removed)
-    return none.unionByName(whole).unionByName(cut).mapInArrow(_cut(width), result)
+    cut, whole = _with_places(docs, repeated_places(docs, width))
+    return whole.unionByName(cut).mapInArrow(_cut(width), result)

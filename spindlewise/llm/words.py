@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 _STEP = np.uint64(0x9E3779B97F4A7C13)  # odd, so it has an inverse modulo 2**64

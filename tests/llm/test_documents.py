@@ -76,22 +76,38 @@ def test_similar_documents_match_all_pairs(docs, texts, monkeypatch, long_list):
     assert got == similar_groups(texts)
 
 
-def test_repeated_passages_match_all_windows(docs, texts):
+def without_repeats(texts, width):
+    """Words, removed words and digest of what is left of each text, by looking at every window."""
     split = {i: words(t) for i, t in texts}
     first = {}
     for i in sorted(split):
-        for k in range(len(split[i]) - 12):
-            first.setdefault(tuple(split[i][k : k + 13]), i)
+        for k in range(len(split[i]) - width + 1):
+            first.setdefault(tuple(split[i][k : k + width]), i)
     want = {}
     for i, w in split.items():
         gone = set()
-        for k in range(len(w) - 12):
-            if first[tuple(w[k : k + 13])] < i:
-                gone |= set(range(k, k + 13))
+        for k in range(len(w) - width + 1):
+            if first[tuple(w[k : k + width])] < i:
+                gone |= set(range(k, k + width))
         kept = " ".join(x for k, x in enumerate(w) if k not in gone)
         want[i] = (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in digest_words(remove_repeated_passages(docs)).collect()}
-    assert got == want
+    return want
+
+
+@pytest.mark.parametrize("width", [5, 13, 50])
+def test_repeated_passages_match_all_windows(docs, texts, width):
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in digest_words(remove_repeated_passages(docs, width=width)).collect()}
+    assert got == without_repeats(texts, width)
+
+
+def test_very_long_texts_are_compared_as_a_whole(spark):
+    rng = random.Random(0)
+    long = [f"w{rng.randrange(50_000)}" for _ in range(400_000)]  # over two slices of text
+    rows = [(1, " ".join(long)), (2, " ".join(["other", *long[-30:], "words"])), (3, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeated_passages(docs).drop("text").collect()}
+    assert got == {1: (400_000, 0), 2: (32, 30), 3: (1, 0)}
+    assert {r.doc_id: r.n_tokens for r in score_texts(docs).collect()} == {1: 400_001, 2: 33, 3: 2}
 
 
 def test_texts_without_repeated_passages_keep_their_layout(spark):
