@@ -22,10 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewise.llm.bit_maps import BitMap, bit_map
+from spindlewise.llm.bundles import bucket_count, bundled, entries
 from spindlewise.llm.rows import one_text_per_id
 from spindlewise.llm.storage import BROADCAST_ROWS, saved
 from spindlewise.llm.words import Words, slices
@@ -80,52 +81,98 @@ def _owners(words: Words, places: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.first, places, side="right") - 1
 
 
-def _short_windows(lengths: list[int], shared):
-    """One window for each longer one that may repeat, once for each document."""
+def _groups(window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the entries by window and document, and where each window begins in it."""
+    order = np.lexsort((doc, window))
+    window = window[order]
+    return order, np.flatnonzero(np.concatenate((np.ones(min(len(window), 1), bool), window[1:] != window[:-1])))
+
+
+def _ends(window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window with its first and last document."""
+    order, begins = _groups(window, doc)
+    return window[order[begins]], doc[order[begins]], doc[order[np.append(begins[1:], len(order))[: len(begins)] - 1]]
+
+
+def _later(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which entries have their window in an earlier document too."""
+    order, begins = _groups(window, doc)
+    later = np.empty(len(order), bool)
+    later[order] = doc[order] > np.repeat(doc[order[begins]], np.diff(np.append(begins, len(order))))
+    return later
+
+
+def _short_windows(lengths: list[int], shared, buckets: int):
+    """One window for each longer one that may repeat, with its first and last document among a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = shared.value
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found = batch.column(0).to_numpy(), [(np.empty(0, np.int64), np.empty(0, np.int64))]
             for begin, words in slices(batch.column(1), lower=False):
-                alive = _alive(words, lengths, maps)
                 chosen = np.unique(_anchors(words, lengths[len(maps) + 1], lengths[len(maps)])[1])
-                chosen = chosen[alive[chosen]]
-                yield pa.record_batch([pa.array(_window_hashes(words, lengths[len(maps)])[chosen].view(np.int64)),
-                                       pa.array(ids[begin + _owners(words, chosen)])], names=["window", "doc_id"])
+                if maps:
+                    chosen = chosen[_alive(words, lengths, maps)[chosen]]
+                found.append((_window_hashes(words, lengths[len(maps)])[chosen].view(np.int64), ids[begin + _owners(words, chosen)]))
+            window, low, high = _ends(*(np.concatenate(c) for c in zip(*found, strict=True)))
+            yield bundled(window, {"window": window, "low": low, "high": high}, buckets)
     return run
 
 
-def _full_windows(lengths: list[int], shared):
-    """Windows of full length that may repeat. A null window is settled: an earlier document has it."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    window, low, high = entries(batches, ["window", "low", "high"])
+    window, low, high = _ends(np.concatenate((window, window)), np.concatenate((low, high)))
+    yield pa.record_batch([pa.array(window[low < high])], names=["window"])
+
+
+def _full_windows(lengths: list[int], shared, buckets: int):
+    """Windows of full length that may repeat, by window. Without windows come
+    the places that are settled, by document: an earlier one of the batch has them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maps = shared.value
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found = batch.column(0).to_numpy(), [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))]
             for begin, words in slices(batch.column(1), lower=False):
                 at = np.flatnonzero(_alive(words, lengths, maps))
                 text = _owners(words, at)
-                window, doc, place = _window_hashes(words, lengths[-1])[at], ids[begin + text], at - words.first[text]
-                order = np.lexsort((doc, window))
-                window, doc, place = window[order], doc[order], place[order]
-                begins = np.flatnonzero(np.concatenate(([True], window[1:] != window[:-1]))) if len(window) else at
-                settled = doc > np.repeat(doc[begins], np.diff(np.append(begins, len(doc))))
-                yield pa.record_batch([pa.array(window.view(np.int64), mask=settled), pa.array(doc), pa.array(place, pa.int32())],
-                                      names=["window", "doc_id", "place"])
+                found.append((_window_hashes(words, lengths[-1])[at].view(np.int64), ids[begin + text], (at - words.first[text]).astype(np.int32)))
+            window, doc, place = (np.concatenate(c) for c in zip(*found, strict=True))
+            settled = _later(window, doc)
+            names = ["bucket", "doc_id", "place", "window"]
+            yield bundled(window[~settled], {"doc_id": doc[~settled], "place": place[~settled], "window": window[~settled]}, buckets)
+            known = bundled(doc[settled], {"doc_id": doc[settled], "place": place[settled]}, buckets)
+            yield pa.record_batch([*known.columns, pa.nulls(known.num_rows, pa.list_(pa.int64()))], names=names)
     return run
 
 
+def _later_places(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, doc, place = entries(batches, ["window", "doc_id", "place"])
+        later = _later(window, doc)
+        yield bundled(doc[later], {"doc_id": doc[later], "place": place[later]}, buckets)
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    doc, place = entries(batches, ["doc_id", "place"])
+    order = np.argsort(doc, kind="stable")
+    ids, begins = np.unique(doc[order], return_index=True)
+    places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), pa.array(place[order], pa.int32()))
+    yield pa.record_batch([pa.array(ids, pa.int64()), places], names=["doc_id", "places"])
+
+
 def repeated_places(docs: DataFrame, width: int) -> DataFrame:
     """Where each document (``doc_id``) has windows that an earlier one has too: ``places``, counted in words."""
     lengths, maps, share = _lengths(width), [], docs.sparkSession.sparkContext.broadcast
+    buckets = bucket_count(docs.sparkSession)
     for _ in lengths[1:]:
-        windows = docs.mapInArrow(_short_windows(lengths, share(maps)), "window long, doc_id long")
-        ends = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        repeated = saved(ends.filter("low < high").select("window"), "repeated_windows")
+        windows = docs.mapInArrow(_short_windows(lengths, share(maps), buckets), "bucket int, window array<long>, low array<long>, high array<long>")
+        repeated = saved(windows.repartition("bucket").mapInArrow(_repeated, "window long"), "repeated_windows")
         maps = [*maps, bit_map(repeated, "window")]
-    windows = saved(docs.mapInArrow(_full_windows(lengths, share(maps)), "window long, doc_id long, place int"), "passage_windows")
-    first = F.min("doc_id").over(Window.partitionBy("window"))
-    later = windows.filter("window is not null").withColumn("first", first).filter("doc_id > first").select("doc_id", "place")
-    return windows.filter("window is null").select("doc_id", "place").unionByName(later).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    placed = "bucket int, doc_id array<long>, place array<int>"
+    windows = saved(docs.mapInArrow(_full_windows(lengths, share(maps), buckets), f"{placed}, window array<long>"), "passage_windows")
+    later = windows.filter("window is not null").repartition("bucket").mapInArrow(_later_places(buckets), placed)
+    places = windows.filter("window is null").drop("window").unionByName(later)
+    return places.repartition("bucket").mapInArrow(_by_document, "doc_id long, places array<int>")
 
 
 def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
