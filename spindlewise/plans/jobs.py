@@ -23,8 +23,8 @@ from spindlewise.functions.parse import (
     parse_iso_timestamp,
     timestamp_problem,
 )
-from spindlewise.functions.time import day_bucket
-from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports, sensor_states
+from spindlewise.functions.time import day_bucket, seconds_between
+from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports, sensor_states, turnover
 from spindlewise.operators.classifier import area_under_roc, score, train_classifier
 from spindlewise.operators.features import DEFAULT_CUTS
 from spindlewise.operators.ingest import (
@@ -37,6 +37,7 @@ from spindlewise.operators.ingest import (
     validate_telemetry,
     validate_work_orders,
 )
+from spindlewise.operators.matching import nearest_pairs
 from spindlewise.operators.quantiles import exact_quantiles
 from spindlewise.operators.upsert import write_partitioned
 from spindlewise.plans import inputs
@@ -548,6 +549,34 @@ def overheat_free_after_maintenance(spark: SparkSession, base: str) -> DataFrame
     return planning.overheat_free_share(inputs.work_orders(spark, base), inputs.labelled(spark, base, []))
 
 
+def fleet_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Machines, newcomers and dropouts of each day, week and month, from saved daily summaries."""
+    run = new_run_dir(spark, "fleet_turnover")
+    turnover.daily_machines(inputs.readings(spark, base, [])).write.parquet(f"{run}/days")
+    return turnover.fleet_turnover(spark.read.parquet(f"{run}/days"))
+
+
+def match_stray_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Give labels that miss their reading by up to two seconds the one they were meant for.
+
+    Saves the labelled readings together with those matched here.
+    """
+    run, key = new_run_dir(spark, "match_stray_labels"), ["machine_id", "ts"]
+    labels = cut_lineage(inputs.labels(spark, base).select(*key, "overheat"))
+    readings = inputs.readings(spark, base)
+    stray = cut_lineage(labels.join(readings.select(*key), key, "left_anti"))
+    free = readings.select(*key).join(labels, key, "left_anti")
+    pairs = nearest_pairs(stray.withColumnRenamed("ts", "left_ts"), free.withColumnRenamed("ts", "right_ts"), "machine_id", seconds=2)
+    found = stray.withColumnRenamed("ts", "left_ts").join(pairs, ["machine_id", "left_ts"], "left").select(
+        "machine_id", F.col("left_ts").alias("label_ts"), "overheat", F.col("right_ts").alias("reading_ts"),
+        seconds_between("right_ts", "left_ts").alias("offset_s"))
+    found.write.parquet(f"{run}/matches")
+    found = spark.read.parquet(f"{run}/matches")
+    moved = found.filter("reading_ts IS NOT NULL").select("machine_id", F.col("reading_ts").alias("ts"), "overheat")
+    readings.join(labels.unionByName(moved), key).write.parquet(f"{run}/labelled")
+    return found
+
+
 # ------------------------------------------------------------ late batches
 
 
