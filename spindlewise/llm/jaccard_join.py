@@ -12,10 +12,12 @@ The boundary is the largest size at which filing the pairs costs no more than
 scanning the lists, given the list lengths measured in the corpus. Sets whose
 partners may lie on the other side of it are filed both ways.
 
-Equal sets count once. A long list is not expanded into all its pairs: its
-members are first compared with the list's most central set, and only members
-that are still in different components are then compared with each other, in
-blocks if the list is long. Every link is decided on full shingle sets.
+Equal sets count once, with their number of copies. The pairs of a short list are
+compared one by one. A long list is not expanded into its pairs: its sets meet
+at the list's most central set, parted by size, and are compared in blocks,
+which return how many links each set has and just enough of them to connect the
+sets. A pair that meets several times is counted once. Every link is decided on
+full shingle sets.
 
 Sets are named by a 64-bit hash of their content.
 """
@@ -23,6 +25,7 @@ Sets are named by a 64-bit hash of their content.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -41,7 +44,7 @@ COUNT_WINDOW = 8_000_000
 HEAVY = 64
 RANKED = 1_000_000
 #: Lists with more sets than this are compared in blocks of about BLOCK sets and COLUMNS shingles.
-LONG_LIST = 64
+LONG_LIST = 16
 BLOCK = 512
 COLUMNS = 4096
 
@@ -219,32 +222,44 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_block(percent: int):
-    """Links between components in one block of sets, as many as it takes to connect them.
+    """Links of one block of sets that meet at a hub: for each set how many
+    documents it links to, and (with ``other``) links that connect the sets.
 
     What two sets share is the product of their rows in a table of shingles.
+    The same goes for hubs: a pair with a smaller hub in common is counted there.
     """
-    def run(table: pa.Table) -> pa.Table:
-        node, component, block = (table[c].to_numpy() for c in ("node", "component", "block"))
-        left, right = table["left"][0].as_py(), table["right"][0].as_py()
-        sets = table["shingles"].combine_chunks()
-        n = np.diff(sets.offsets.to_numpy())
-        _, shingle, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        common = uses[shingle] > 1
-        owner, column = np.repeat(np.arange(len(n)), n)[common], (np.cumsum(uses > 1) - 1)[shingle[common]]
-        x, y = np.flatnonzero(block == left), np.flatnonzero(block == right)
-        shared = np.zeros((len(x), len(y)), np.float32)
-        order = np.argsort(column, kind="stable")
+    def shared(lists: pa.ListArray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        n = np.diff(lists.offsets.to_numpy())
+        _, value, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = uses[value] > 1
+        owner, column = np.repeat(np.arange(len(n)), n)[common], (np.cumsum(uses > 1) - 1)[value[common]]
+        order, out = np.argsort(column, kind="stable"), np.zeros((len(x), len(y)), np.float32)
         owner, column = owner[order], column[order]
         for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
             part = slice(*np.searchsorted(column, (begin, begin + COLUMNS)))
             held = np.zeros((len(n), COLUMNS), np.float32)
             held[owner[part], column[part] - begin] = 1
-            shared += held[x] @ held[y].T
-        links = 100 * shared >= percent * (n[x][:, None] + n[y][None, :] - shared)
+            out += held[x] @ held[y].T
+        return out
+
+    def run(table: pa.Table) -> pa.Table:
+        node, n, copies, block, lower = (table[c].to_numpy() for c in ("node", "n", "copies", "block", "lower"))
+        left, right = table["left"][0].as_py(), table["right"][0].as_py()
+        x, y = np.flatnonzero(block == left), np.flatnonzero(block == right)
+        both = shared(table["shingles"].combine_chunks(), x, y)
+        links = 100 * both >= percent * (n[x][:, None] + n[y][None, :] - both)
+        links &= (node[x][:, None] != node[y][None, :]) & (lower[x][:, None] | lower[y][None, :])
         linked = np.zeros((len(n), len(n)), bool)
-        linked[np.ix_(x, y)] = links & (component[x][:, None] != component[y][None, :])
+        linked[np.ix_(x, y)] = links
         a, b = _forest(linked | linked.T)
-        return pa.table({"a": node[a], "b": node[b]})
+        links &= shared(table["earlier"].combine_chunks(), x, y) == 0
+        sums = np.zeros(len(n), np.int64)
+        sums[x] += links @ copies[y]
+        if left != right:
+            sums[y] += copies[x] @ links
+        some = np.flatnonzero(sums)
+        return pa.table({"node": np.concatenate((node[some], node[a])), "links": np.concatenate((sums[some], np.zeros(len(a), np.int64))),
+                         "other": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(node[b], pa.int64())])})
     return run
 
 
@@ -254,8 +269,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Texts are lower-cased in A-Z; a set holds the distinct runs of ``width``
     words, or the whole text as one run if it is shorter. Returns one row for
-    each input row: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest id reachable by links. Null and empty texts have no shingles and
+    each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
+    reachable by links) and ``n_links`` (other rows linked directly). Null and empty texts have no shingles and
     link with nothing. Rows without an id are left out. Repeated rows give
     repeated rows. Other columns are not read.
     """
@@ -281,10 +296,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     members = saved(docs.mapInArrow(_file(width, percent, boundary, shared), _MEMBERS), "jaccard_members")
     nodes = members.filter("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bins").alias("bins"))
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("bins").alias("bins"))
+    nodes = saved(nodes, "jaccard_nodes")
+    # One document stands for all copies of a set.
+    copied = members.select("doc_id", "node").join(nodes.filter("copies > 1").select("node", "first_id"), "node")
+    copied = saved(copied.filter("doc_id != first_id").select("doc_id", "node").distinct(), "jaccard_copies")
+    single = members.join(at_hand(copied), ["doc_id", "node"], "left_anti")
 
     def postings(kind: str) -> DataFrame:
-        return members.select("node", "n", f"{kind}_places", F.posexplode(f"{kind}_signatures")).select(
+        return single.select("node", "n", f"{kind}_places", F.posexplode(f"{kind}_signatures")).select(
             F.col("col").alias("signature"), "node", "n", F.element_at(f"{kind}_places", F.col("pos") + 1).alias("place"))
 
     # Lists of light signatures are short; only those with two different sets matter.
@@ -316,35 +336,41 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     lead = lists.groupBy("node").agg(F.min("place").alias("lead"))
     central = lists.join(lead, "node").groupBy("signature").agg(
-        F.min(F.struct("lead", F.col("node").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_m"))).alias("hub"))
-    spokes = lists.join(central.select("signature", "hub.b", "hub.m", "hub.place_m"), "signature")
-    found = links(spokes.filter("node != b").filter(sizes).filter(room).select(F.col("node").alias("a"), "b").distinct())
-
-    groups = connected_components(found)
-    placed = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = placed.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("length"))
-    placed = saved(placed.join(several.filter("low < high").select("signature", "length"), "signature"), "jaccard_open_lists")
-
-    # Sets that share a long list share its central set, so they meet there once, whatever else they share.
-    crowds = placed.filter(F.col("length") > LONG_LIST).join(central.select("signature", F.col("hub.b").alias("hub")), "signature")
-    crowds = saved(crowds.select("hub", "node", "component").distinct(), "jaccard_crowds")
-    blocks = crowds.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    crowds = crowds.join(full_sets(crowds.select("node")), "node").join(blocks, "hub")
-    crowds = crowds.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    crowds = crowds.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    crowds = crowds.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
-    crowded = saved(crowds.groupBy("hub", "left", "right").applyInArrow(_compare_block(percent), "a long, b long"), "jaccard_links")
-
-    placed = placed.filter(F.col("length") <= LONG_LIST).drop("length")
-    other = placed.toDF("signature", "b", "m", "place_m", "component_m")
-    rest = placed.join(other, "signature").filter("component < component_m").filter(sizes).filter(room)
-    rest = links(rest.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-
-    groups = connected_components(found.unionByName(crowded).unionByName(rest))
+        F.min(F.struct("lead", "node")).getField("node").alias("hub"), F.count(F.lit(1)).alias("length"))
+    central = saved(central.filter("length > 1"), "jaccard_hubs")
+
+    # Long lists. Sets link only if their sizes lie in the same range or in neighbouring ones.
+    crowds = saved(lists.join(central.filter(F.col("length") > LONG_LIST), "signature").select("hub", "node").distinct(), "jaccard_crowds")
+    hubs = saved(crowds.groupBy("node").agg(F.collect_set("hub").alias("hubs")), "jaccard_node_hubs")
+    band = F.floor(F.log(F.col("n").cast("double")) / log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
+    placed = crowds.join(nodes.select("node", "n", "copies"), "node").withColumn("band", band)
+    placed = placed.select("*", F.inline(F.array(*[F.struct((F.col("band") - k).alias("cell"), F.lit(k == 0).alias("lower")) for k in (0, 1)])))
+    blocks = placed.groupBy("hub", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count_if("lower").alias("own"))
+    blocks = blocks.filter("own > 0").drop("own")
+    placed = placed.join(hubs, "node").withColumn("earlier", F.filter("hubs", lambda h: h < F.col("hub"))).drop("hubs", "band")
+    placed = placed.join(blocks, ["hub", "cell"]).join(full_sets(crowds.select("node")), "node")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
+    crowded = saved(placed.groupBy("hub", "cell", "left", "right").applyInArrow(
+        _compare_block(percent), "node long, links long, other long"), "jaccard_crowd_links")
+
+    # Short lists, without the pairs that met in a long one.
+    short = lists.join(central.filter(F.col("length") <= LONG_LIST).select("signature"), "signature")
+    pairs = short.join(short.toDF("signature", "b", "m", "place_m"), "signature").filter("node < b").filter(sizes).filter(room)
+    pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
+    pairs = pairs.join(hubs.toDF("a", "hubs_a"), "a", "left").join(hubs.toDF("b", "hubs_b"), "b", "left")
+    found = links(pairs.filter(~F.coalesce(F.arrays_overlap("hubs_a", "hubs_b"), F.lit(False))).select("a", "b"))
+
+    groups = connected_components(found.unionByName(crowded.filter("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b"))))
+    ends = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    counts = ends.join(nodes.select(F.col("node").alias("b"), "copies"), "b").select(F.col("a").alias("node"), F.col("copies").alias("links"))
+    counts = counts.unionByName(crowded.select("node", "links")).groupBy("node").agg(F.sum("links").alias("links"))
     placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    placed = placed.join(firsts, "component").select("node", "component_id")
+    placed = placed.join(firsts, "component").join(counts, "node", "left").select(
+        "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return members.select("doc_id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(
         placed, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -65,14 +65,15 @@ def similar_groups(texts, width=5, percent=75):
             if low[a] != low[b]:
                 low[a] = low[b] = min(low[a], low[b])
                 changed = True
-    return {i: (len(sets[i]), low[i]) for i in sets}
+    uses = Counter(i for link in links for i in link)
+    return {i: (len(sets[i]), low[i], uses[i]) for i in sets}
 
 
-@pytest.mark.parametrize("long_list", [64, 4])
+@pytest.mark.parametrize("long_list", [64, 4, 1])
 def test_similar_documents_match_all_pairs(docs, texts, monkeypatch, long_list):
     monkeypatch.setattr(jaccard_join, "LONG_LIST", long_list)
     monkeypatch.setattr(jaccard_join, "BLOCK", 16)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_components(docs).collect()}
     assert got == similar_groups(texts)
 
 
