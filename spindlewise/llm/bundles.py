@@ -1,7 +1,7 @@
-"""Many small entries as few rows: arrays, one row for each hash bucket.
+"""Many small entries as few rows: arrays, one row for each partition they go to.
 
-Spark moves, splits and spills such rows like any others, for a fraction of the
-cost of a row for each entry.
+Spark moves and spills such rows like any others, for a fraction of the cost of
+a row for each entry.
 """
 
 from __future__ import annotations
@@ -10,12 +10,18 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets enough to spread evenly over all shuffle partitions."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions(spark: SparkSession) -> int:
+    """Partitions that bundles are dealt to: as many as Spark's own shuffles use."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt(bundles: DataFrame) -> DataFrame:
+    """``bundles`` with each bucket in a partition of its own."""
+    return bundles.repartitionById(partitions(bundles.sparkSession), F.col("bucket"))
 
 
 def bundled(keys: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:

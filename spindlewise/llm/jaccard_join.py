@@ -44,7 +44,7 @@ COUNT_WINDOW = 8_000_000
 HEAVY = 64
 RANKED = 1_000_000
 #: Lists with more sets than this are compared in blocks of about BLOCK sets and COLUMNS shingles.
-LONG_LIST = 16
+LONG_LIST = 64
 BLOCK = 512
 COLUMNS = 4096
 
@@ -221,6 +221,25 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(a), np.concatenate(b)
 
 
+def _possible_block(percent: int):
+    """Members of one block that may link with another of it, from how their shingles spread over ranges."""
+    def run(table: pa.Table) -> pa.Table:
+        n, block, lower = (table[c].to_numpy() for c in ("n", "block", "lower"))
+        counts = [np.frombuffer(b, np.uint8).astype(np.uint16) for b in table["bins"].to_pylist()]
+        few = min(map(len, counts))
+        full = np.array([c.max() == 255 for c in counts])  # counts end there
+        ranges = np.stack([c.reshape(few, -1).sum(axis=1) for c in counts]).astype(np.uint16)
+        y, may = np.flatnonzero(block == table["right"][0].as_py()), np.zeros(len(n), bool)
+        for k in np.flatnonzero(block == table["left"][0].as_py()):
+            shared = np.minimum(ranges[k], ranges[y]).sum(axis=1, dtype=np.int64)
+            fits = (100 * shared >= percent * (n[k] + n[y] - shared)) | full[k] | full[y]
+            fits &= (y != k) & (lower[k] | lower[y])
+            may[y[fits]] = True
+            may[k] |= fits.any()
+        return table.select(["hub", "cell", "node"]).filter(pa.array(may))
+    return run
+
+
 def _compare_block(percent: int):
     """Links of one block of sets that meet at a hub: for each set how many
     documents it links to, and (with ``other``) links that connect the sets.
@@ -345,14 +364,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     band = F.floor(F.log(F.col("n").cast("double")) / log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n").cast("int")
     placed = crowds.join(nodes.select("node", "n", "copies"), "node").withColumn("band", band)
     placed = placed.select("*", F.inline(F.array(*[F.struct((F.col("band") - k).alias("cell"), F.lit(k == 0).alias("lower")) for k in (0, 1)])))
-    blocks = placed.groupBy("hub", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count_if("lower").alias("own"))
-    blocks = blocks.filter("own > 0").drop("own")
-    placed = placed.join(hubs, "node").withColumn("earlier", F.filter("hubs", lambda h: h < F.col("hub"))).drop("hubs", "band")
-    placed = placed.join(blocks, ["hub", "cell"]).join(full_sets(crowds.select("node")), "node")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
-    crowded = saved(placed.groupBy("hub", "cell", "left", "right").applyInArrow(
+    blocks = placed.groupBy("hub", "cell").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size"), F.count_if("lower").alias("own"))
+    placed = placed.join(blocks.filter("own > 0 and size > 1").drop("own", "size"), ["hub", "cell"]).join(hubs, "node")
+    placed = saved(placed.withColumn("earlier", F.filter("hubs", lambda h: h < F.col("hub"))).drop("hubs", "band"), "jaccard_placed")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+        rows = rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows = rows.withColumn("left", F.least("block", "with")).withColumn("right", F.greatest("block", "with"))
+        return rows.groupBy("hub", "cell", "left", "right")
+
+    possible = in_blocks(placed.drop("earlier").join(nodes.select("node", "bins"), "node")).applyInArrow(
+        _possible_block(percent), "hub long, cell int, node long")
+    placed = saved(placed.join(possible.distinct(), ["hub", "cell", "node"]), "jaccard_possible")
+    placed = placed.join(full_sets(placed.select("node")), "node")
+    crowded = saved(in_blocks(placed).applyInArrow(
         _compare_block(percent), "node long, links long, other long"), "jaccard_crowd_links")
 
     # Short lists, without the pairs that met in a long one.

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewise.llm.bit_maps import BitMap, bit_map
-from spindlewise.llm.bundles import bucket_count, bundled, entries
+from spindlewise.llm.bundles import bundled, dealt, entries, partitions
 from spindlewise.llm.rows import one_text_per_id
 from spindlewise.llm.storage import BROADCAST_ROWS, saved
 from spindlewise.llm.words import Words, slices
@@ -163,16 +163,16 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_places(docs: DataFrame, width: int) -> DataFrame:
     """Where each document (``doc_id``) has windows that an earlier one has too: ``places``, counted in words."""
     lengths, maps, share = _lengths(width), [], docs.sparkSession.sparkContext.broadcast
-    buckets = bucket_count(docs.sparkSession)
+    buckets = partitions(docs.sparkSession)
     for _ in lengths[1:]:
         windows = docs.mapInArrow(_short_windows(lengths, share(maps), buckets), "bucket int, window array<long>, low array<long>, high array<long>")
-        repeated = saved(windows.repartition("bucket").mapInArrow(_repeated, "window long"), "repeated_windows")
+        repeated = saved(dealt(windows).mapInArrow(_repeated, "window long"), "repeated_windows")
         maps = [*maps, bit_map(repeated, "window")]
     placed = "bucket int, doc_id array<long>, place array<int>"
     windows = saved(docs.mapInArrow(_full_windows(lengths, share(maps), buckets), f"{placed}, window array<long>"), "passage_windows")
-    later = windows.filter("window is not null").repartition("bucket").mapInArrow(_later_places(buckets), placed)
+    later = dealt(windows.filter("window is not null")).mapInArrow(_later_places(buckets), placed)
     places = windows.filter("window is null").drop("window").unionByName(later)
-    return places.repartition("bucket").mapInArrow(_by_document, "doc_id long, places array<int>")
+    return dealt(places).mapInArrow(_by_document, "doc_id long, places array<int>")
 
 
 def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
