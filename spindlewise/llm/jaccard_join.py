@@ -44,7 +44,7 @@ COUNT_WINDOW = 8_000_000
 HEAVY = 64
 RANKED = 1_000_000
 #: Lists with more sets than this are compared in blocks of about BLOCK sets and COLUMNS shingles.
-LONG_LIST = 64
+LONG_LIST = 16
 BLOCK = 512
 COLUMNS = 4096
 
