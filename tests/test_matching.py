@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from spindlewise.operators.matching import nearest_pairs
 from spindlewise.operators.turnover import daily_machines, fleet_turnover
+from spindlewise.plans import inputs, jobs
 from spindlewise.streaming import jobs as streams
 from spindlewise.streaming.silences import saved_runs, silences
 from spindlewise.sources.tables import SCHEMAS
+from tests.conftest import data_dir
 
 START = dt.datetime(2026, 1, 31)
 
@@ -81,3 +83,14 @@ def test_silences_follow_late_readings_over_restarts(spark, scratch_dir):
         alert = (r.machine_id, r.silent_since, r.resumed_at)
         (standing.add if r.change == "raised" else standing.remove)(alert)
     assert standing == expected(times) and any(r.change == "withdrawn" for r in changes)
+
+
+def test_only_stray_labels_are_matched(spark):
+    base = data_dir("sf0.001")
+    rows = jobs.match_stray_labels(spark, base).collect()
+    readings = {(r.machine_id, r.ts) for r in inputs.readings(spark, base, []).collect()}
+    labels = {(r.machine_id, r.ts) for r in inputs.labels(spark, base).collect()}
+    assert {(r.machine_id, r.label_ts) for r in rows} == labels - readings
+    matched = [(r.machine_id, r.reading_ts) for r in rows if r.reading_ts]
+    assert matched and len(set(matched)) == len(matched) and set(matched) <= readings - labels
+    assert all(abs(r.offset_s) <= 2 and (r.label_ts - r.reading_ts).total_seconds() == r.offset_s for r in rows if r.reading_ts)

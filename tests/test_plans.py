@@ -17,7 +17,7 @@ from tests.conftest import data_dir
 SAVING = {
     "ingest_telemetry", "ingest_overheat_labels", "ingest_maintenance_log", "score_overheat_risk",
     "train_overheat_network", "score_with_trained_network", "train_overheat_classifier",
-    "build_knowledge_graph",
+    "build_knowledge_graph", "choose_sensor_states", "match_stray_labels",
 }
 
 FORBIDDEN = ["BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
