@@ -34,3 +34,19 @@ def with_global_row_number(df: DataFrame, order: list[Column], name: str = "rank
     numbered = ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_part", "_local", "_offset")
+
+
+def with_running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
+                        partitions: int | None = None) -> DataFrame:
+    """Add, under each name, the sum of its value over all rows up to this one in ``order``.
+
+    Works like ``with_global_row_number``, and ``order`` should be total here too.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.withColumns(values).repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    sums = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    before = Window.orderBy("_part")
+    offsets = sums.select("_part", *[(F.sum(f"_{v}").over(before) - F.col(f"_{v}")).alias(f"_{v}") for v in values])
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(offsets), "_part").withColumns(
+        {v: F.sum(v).over(so_far) + F.col(f"_{v}") for v in values}).drop("_part", *[f"_{v}" for v in values])

@@ -221,3 +221,22 @@ def alert_components(alerts: DataFrame, relations: DataFrame, hierarchy: DataFra
     )
 
 
+def overheats_by_component(diagnosed: DataFrame, relations: DataFrame, hierarchy: DataFrame,
+                           machine_prefix: str = "CNC Mill ") -> DataFrame:
+    """Overheats per component of a machine: ``direct`` where the diagnosed cause
+    ``affects`` the component itself, ``total`` with those of the parts below it.
+
+    An overheat has one cause, so overheats are counted per machine and cause
+    before they meet the components, and each cause counts once a component.
+    """
+    counts = diagnosed.groupBy("machine_id", "cause").agg(F.count(F.lit(1)).alias("overheats"))
+    affects = relations.filter(F.col("pred") == "affects").select(
+        F.col("subj").alias("cause"), F.col("obj").alias("component")).distinct()
+    under = hierarchy.filter(F.col("ancestor").startswith(machine_prefix)).select(
+        "component", F.expr(f"substring(ancestor, {len(machine_prefix) + 1})").alias("machine_id"))
+    hit = affects.join(under, "component").join(counts, ["machine_id", "cause"]).withColumn("own", F.col("overheats"))
+    above = hit.join(hierarchy.select("component", "ancestor"), "component").select(
+        "machine_id", "cause", F.col("ancestor").alias("component"), "overheats", F.lit(0).cast("long").alias("own"))
+    per_cause = hit.unionByName(above).groupBy("machine_id", "cause", "component").agg(
+        F.max("own").alias("own"), F.max("overheats").alias("overheats"))
+    return per_cause.groupBy("machine_id", "component").agg(F.sum("own").alias("direct"), F.sum("overheats").alias("total"))

@@ -24,7 +24,21 @@ from spindlewise.functions.parse import (
     timestamp_problem,
 )
 from spindlewise.functions.time import day_bucket, seconds_between
-from spindlewise.operators import bayes, forecast, graph, knowledge, maintenance, planning, profile, reports, sensor_states, turnover
+from spindlewise.operators import (
+    bayes,
+    forecast,
+    graph,
+    intervals,
+    knowledge,
+    maintenance,
+    mending,
+    planning,
+    precursors,
+    profile,
+    reports,
+    sensor_states,
+    turnover,
+)
 from spindlewise.operators.classifier import area_under_roc, score, train_classifier
 from spindlewise.operators.features import DEFAULT_CUTS
 from spindlewise.operators.ingest import (
@@ -443,6 +457,16 @@ def dangling_references(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/findings")
 
 
+def mend_references(spark: SparkSession, base: str) -> DataFrame:
+    """Find the name that each dangling reference meant, and save the expert tables with it."""
+    run, tables = new_run_dir(spark, "mend_references"), _graph_inputs(spark, base)
+    mending.with_corrections(dangling_references(spark, base), tables).write.parquet(f"{run}/corrections")
+    found = spark.read.parquet(f"{run}/corrections")
+    for name, columns in {"procedures": ["mitigates_cause"], "components": ["parent_component"], "relations": ["subj", "obj"]}.items():
+        reduce(lambda table, column: mending.corrected(table, column, found), columns, tables[name]).write.parquet(f"{run}/{name}")
+    return found
+
+
 # ----------------------------------------------------------- maintenance
 
 
@@ -524,6 +548,19 @@ def alert_components(spark: SparkSession, base: str) -> DataFrame:
                                     component_hierarchy(spark, base))
 
 
+def overheats_by_component(spark: SparkSession, base: str) -> DataFrame:
+    return reports.overheats_by_component(diagnose_overheats(spark, base), inputs.table(spark, base, "relations"),
+                                          component_hierarchy(spark, base))
+
+
+def concurrent_overheats(spark: SparkSession, base: str) -> DataFrame:
+    return intervals.with_overlaps(intervals.overheat_periods(inputs.labelled(spark, base, [])))
+
+
+def signals_before_overheat(spark: SparkSession, base: str) -> DataFrame:
+    return precursors.signals_before(inputs.readings(spark, base), overheat_episodes(spark, base), MEASURES)
+
+
 # -------------------------------------------------------------- planning
 
 
