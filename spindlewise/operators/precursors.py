@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewise.functions.time import MICROS_PER_HOUR, day_bucket, epoch_micros
 
 
-def _finite(name: str) -> Column:
-    """The value, or NULL where it is missing, NaN or infinite."""
-    return F.when(F.abs(name) < float("inf"), F.col(name))
-
-
 def signals_before(readings: DataFrame, episodes: DataFrame, measures: list[str], hours: int = 24) -> DataFrame:
     """Mean standard score of each measure by whole hours before an episode ``started``.
 
@@ -21,10 +16,10 @@ def signals_before(readings: DataFrame, episodes: DataFrame, measures: list[str]
     counts once for each episode it precedes. Readings are summed up per machine
     and hour first, so the machine's level only meets those few sums.
     """
-    levels = readings.groupBy("machine_id").agg(F.array(*[
-        F.struct(F.lit(m).alias("sensor"), F.avg(_finite(m)).alias("level"), F.stddev_samp(_finite(m)).alias("spread"),
-                 (F.min(_finite(m)) < F.max(_finite(m))).alias("varies")) for m in measures]).alias("_levels"))
-    levels = levels.select("machine_id", F.inline("_levels")).filter("varies")
+    values = F.inline(F.array(*[F.struct(F.lit(m).alias("sensor"), F.col(m).alias("value")) for m in measures]))
+    finite = F.abs("value") < float("inf")  # neither NULL nor NaN
+    levels = readings.select("machine_id", values).filter(finite).groupBy("machine_id", "sensor").agg(
+        F.avg("value").alias("level"), F.stddev_samp("value").alias("spread"), (F.min("value") < F.max("value")).alias("varies"))
 
     first_day = day_bucket(F.col("started") - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0), F.lit(0)))
     ahead = episodes.select("machine_id", epoch_micros("started").alias("_start"),
@@ -32,10 +27,8 @@ def signals_before(readings: DataFrame, episodes: DataFrame, measures: list[str]
     hour = F.ceil((F.col("_start") - epoch_micros("ts")) / MICROS_PER_HOUR).cast("int")
     before = readings.withColumn("_day", day_bucket("ts")).join(ahead, ["machine_id", "_day"]).withColumn(
         "hours_before", hour).filter(F.col("hours_before").between(1, hours))
-    sums = before.groupBy("machine_id", "hours_before").agg(F.array(*[
-        F.struct(F.lit(m).alias("sensor"), F.count(_finite(m)).alias("readings"), F.sum(_finite(m)).alias("total"))
-        for m in measures]).alias("_sums"))
-    scores = sums.select("machine_id", "hours_before", F.inline("_sums")).filter("readings > 0").join(levels, ["machine_id", "sensor"])
+    sums = before.select("machine_id", "hours_before", values).filter(finite).groupBy("machine_id", "sensor", "hours_before").agg(
+        F.count("value").alias("readings"), F.sum("value").alias("total"))
     score = (F.col("total") - F.col("readings") * F.col("level")) / F.col("spread")
-    return scores.groupBy("sensor", "hours_before").agg(
+    return sums.join(levels.filter("varies"), ["machine_id", "sensor"]).groupBy("sensor", "hours_before").agg(
         F.sum("readings").alias("readings"), (F.sum(score) / F.sum("readings")).alias("mean_score"))
