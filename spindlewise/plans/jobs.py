@@ -549,15 +549,19 @@ def alert_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def overheats_by_component(spark: SparkSession, base: str) -> DataFrame:
-    return reports.overheats_by_component(diagnose_overheats(spark, base), inputs.table(spark, base, "relations"),
-                                          component_hierarchy(spark, base))
+    """Overheats that each component of a machine is implicated in, itself or through its parts."""
+    # Saved, as grouping by the long expression of the cause would repeat it beyond what Spark compiles.
+    diagnosed = cut_lineage(diagnose_overheats(spark, base).select("machine_id", "cause"))
+    return reports.overheats_by_component(diagnosed, inputs.table(spark, base, "relations"), component_hierarchy(spark, base))
 
 
 def concurrent_overheats(spark: SparkSession, base: str) -> DataFrame:
+    """Every overheat period with the number of other machines' periods that overlap it."""
     return intervals.with_overlaps(intervals.overheat_periods(inputs.labelled(spark, base, [])))
 
 
 def signals_before_overheat(spark: SparkSession, base: str) -> DataFrame:
+    """How far each sensor is from its machine's usual level, hour by hour before an overheat."""
     return precursors.signals_before(inputs.readings(spark, base), overheat_episodes(spark, base), MEASURES)
 
 
