@@ -61,11 +61,14 @@ def repair_cost_by_cause(cause_names: DataFrame, procedures: DataFrame) -> DataF
     )
 
 
-def procedures_for_cause(triples: DataFrame, causes: DataFrame, base: str = BASE_NAMESPACE) -> DataFrame:
+def procedures_for_cause(triples: DataFrame, causes: DataFrame, base: str = BASE_NAMESPACE, best: int | None = None) -> DataFrame:
     """Per cause name, the procedure nodes with a ``mitigates`` triple to its
     identifier, with every combination of their cost, effort and risk literals.
 
-    ``triples`` is read several times, so it should be a saved table.
+    ``triples`` is read several times, so it should be a saved table. A node
+    with many values has very many combinations. A caller who wants the ``best``
+    of each cause gets only those of a node's ``best`` smallest values, which
+    hold its first combinations in the order of cost, effort and risk.
     """
     names = causes.filter(F.col("name").isNotNull()).select(
         F.col("name").alias("cause"), entity_uri("name", base).alias("_uri")).distinct()
@@ -73,8 +76,11 @@ def procedures_for_cause(triples: DataFrame, causes: DataFrame, base: str = BASE
         F.col("subject").alias("procedure"), F.col("object").alias("_uri")).join(names, "_uri")
     for a in ("cost", "effort", "risk"):
         values = triples.filter((F.col("predicate") == base + a) & F.col("is_literal")).select(
-            F.col("subject").alias("procedure"), F.col("object").cast("double").alias(a))
-        out = out.join(values.filter(F.col(a).isNotNull()).distinct(), "procedure", "left")
+            F.col("subject").alias("procedure"), F.col("object").cast("double").alias(a)).filter(F.col(a).isNotNull())
+        if best is not None:
+            place = F.dense_rank().over(Window.partitionBy("procedure").orderBy(a))
+            values = values.withColumn("_place", place).filter(F.col("_place") <= best).drop("_place")
+        out = out.join(values.distinct(), "procedure", "left")
     return out.select("cause", "procedure", "cost", "effort", "risk")
 
 
@@ -91,7 +97,11 @@ def describe_cause(triples: DataFrame, name: str, base: str = BASE_NAMESPACE) ->
     return about.unionByName(triples.join(repairs, "subject", "left_semi")).distinct()
 
 
-def rank_procedures(candidates: DataFrame, k: int = 3) -> DataFrame:
+#: Procedures that are kept for each cause.
+BEST_PROCEDURES = 3
+
+
+def rank_procedures(candidates: DataFrame, k: int = BEST_PROCEDURES) -> DataFrame:
     """Best ``k`` procedures per cause: cost, effort, risk ascending with NULLs
     last, then procedure. The ``row_number() <= k`` filter lets Spark keep a
     partial top-k per partition before the shuffle, so a cause with very many

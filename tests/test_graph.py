@@ -64,6 +64,18 @@ def test_hierarchy_with_cycle_terminates(spark):
     }
 
 
+def test_ranking_needs_few_combinations_of_a_procedure_with_many_values(spark):
+    values = [("p", a, str(float(v))) for a in ("cost", "effort", "risk") for v in range(20)] + [("q", "cost", "0.5"), ("q", "risk", "7.0")]
+    rows = [(p, B + a, v, True, "xsd:float") for p, a, v in values]
+    rows += [(p, B + "mitigates", B + c, False, None) for p, c in (("p", "Wear"), ("p", "Heat"), ("q", "Wear"), ("r", "Heat"))]
+    triples, causes = spark.createDataFrame(rows, graph.TRIPLE_SCHEMA), spark.createDataFrame([("1", "Wear"), ("2", "Heat")], "cause_id string, name string")
+    every = knowledge.procedures_for_cause(triples, causes)
+    for k in (1, 3, 25):
+        some = knowledge.procedures_for_cause(triples, causes, best=k)
+        assert sorted(knowledge.rank_procedures(some, k).collect()) == sorted(knowledge.rank_procedures(every, k).collect())
+        assert some.count() == 2 * min(k, 20) ** 3 + 2
+
+
 def test_rank_procedures_order_and_limit(spark):
     rows = [("c", "p1", None, 1.0, 1.0), ("c", "p2", 5.0, None, 1.0), ("c", "p3", 5.0, 2.0, None),
             ("c", "p4", 5.0, 2.0, 1.0), ("c", "p0", 5.0, 2.0, 1.0), ("d", "q", None, None, None)]
