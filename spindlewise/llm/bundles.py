@@ -6,22 +6,42 @@ a row for each entry.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A task holds all entries of its partition, so this much text gets one of its own.
+PARTITION_BYTES = 16_000_000
 
-def partitions(spark: SparkSession) -> int:
-    """Partitions that bundles are dealt to: as many as Spark's own shuffles use."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Entries that are put into bundles at a time.
+MOST_ENTRIES = 500_000
 
 
-def dealt(bundles: DataFrame) -> DataFrame:
+def partitions(texts: DataFrame, column: str) -> int:
+    """Partitions that entries about ``texts`` are dealt to: as many as Spark's own shuffles use, or more for much text."""
+    size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_BYTES))
+
+
+def dealt(bundles: DataFrame, buckets: int) -> DataFrame:
     """``bundles`` with each bucket in a partition of its own."""
-    return bundles.repartitionById(partitions(bundles.sparkSession), F.col("bucket"))
+    return bundles.repartitionById(buckets, F.col("bucket"))
+
+
+def gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Consecutive ``parts`` joined until they have ``MOST_ENTRIES``, so that few of them are in memory."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part[0])
+        if count >= MOST_ENTRIES:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+            held, count = [], 0
+    if count:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
 
 
 def bundled(keys: np.ndarray, columns: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:

@@ -9,9 +9,9 @@ length, since longer repeats cover no further word.
 
 Which windows survived a level is told to all tasks by a bit map of bounded
 size; the next level rules out what it lets pass by chance. At the last level a
-task settles what repeats among its own texts and sends only the first document
-with each window on, so a passage that fills a third of the corpus meets in one
-place once per task, not once per document. Windows are compared by a 64-bit
+task settles what repeats among texts that it has at hand and sends only the first
+document with each window on, so a passage that fills a third of the corpus meets
+in one place once per some megabytes of text, not once per document. Windows are compared by a 64-bit
 hash of their words.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlewise.llm.bit_maps import BitMap, bit_map
-from spindlewise.llm.bundles import bundled, dealt, entries, partitions
+from spindlewise.llm.bundles import bundled, dealt, entries, gathered, partitions
 from spindlewise.llm.rows import one_text_per_id
 from spindlewise.llm.storage import BROADCAST_ROWS, saved
 from spindlewise.llm.words import Words, slices
@@ -103,17 +103,20 @@ def _later(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def _short_windows(lengths: list[int], shared, buckets: int):
-    """One window for each longer one that may repeat, with its first and last document among a batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One window for each longer one that may repeat, with its first and last document among some texts."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         maps = shared.value
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+            ids = batch.column(0).to_numpy()
             for begin, words in slices(batch.column(1), lower=False):
                 chosen = np.unique(_anchors(words, lengths[len(maps) + 1], lengths[len(maps)])[1])
                 if maps:
                     chosen = chosen[_alive(words, lengths, maps)[chosen]]
-                found.append((_window_hashes(words, lengths[len(maps)])[chosen].view(np.int64), ids[begin + _owners(words, chosen)]))
-            window, low, high = _ends(*(np.concatenate(c) for c in zip(*found, strict=True)))
+                yield _window_hashes(words, lengths[len(maps)])[chosen].view(np.int64), ids[begin + _owners(words, chosen)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in gathered(found(batches)):
+            window, low, high = _ends(*some)
             yield bundled(window, {"window": window, "low": low, "high": high}, buckets)
     return run
 
@@ -126,16 +129,18 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_windows(lengths: list[int], shared, buckets: int):
     """Windows of full length that may repeat, by window. Without windows come
-    the places that are settled, by document: an earlier one of the batch has them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    the places that are settled, by document: an earlier one of the same texts has them."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         maps = shared.value
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))]
+            ids = batch.column(0).to_numpy()
             for begin, words in slices(batch.column(1), lower=False):
                 at = np.flatnonzero(_alive(words, lengths, maps))
                 text = _owners(words, at)
-                found.append((_window_hashes(words, lengths[-1])[at].view(np.int64), ids[begin + text], (at - words.first[text]).astype(np.int32)))
-            window, doc, place = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield _window_hashes(words, lengths[-1])[at].view(np.int64), ids[begin + text], (at - words.first[text]).astype(np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, doc, place in gathered(found(batches)):
             settled = _later(window, doc)
             names = ["bucket", "doc_id", "place", "window"]
             yield bundled(window[~settled], {"doc_id": doc[~settled], "place": place[~settled], "window": window[~settled]}, buckets)
@@ -163,16 +168,16 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_places(docs: DataFrame, width: int) -> DataFrame:
     """Where each document (``doc_id``) has windows that an earlier one has too: ``places``, counted in words."""
     lengths, maps, share = _lengths(width), [], docs.sparkSession.sparkContext.broadcast
-    buckets = partitions(docs.sparkSession)
+    buckets = partitions(docs, "text")
     for _ in lengths[1:]:
         windows = docs.mapInArrow(_short_windows(lengths, share(maps), buckets), "bucket int, window array<long>, low array<long>, high array<long>")
-        repeated = saved(dealt(windows).mapInArrow(_repeated, "window long"), "repeated_windows")
+        repeated = saved(dealt(windows, buckets).mapInArrow(_repeated, "window long"), "repeated_windows")
         maps = [*maps, bit_map(repeated, "window")]
     placed = "bucket int, doc_id array<long>, place array<int>"
     windows = saved(docs.mapInArrow(_full_windows(lengths, share(maps), buckets), f"{placed}, window array<long>"), "passage_windows")
-    later = dealt(windows.filter("window is not null")).mapInArrow(_later_places(buckets), placed)
+    later = dealt(windows.filter("window is not null"), buckets).mapInArrow(_later_places(buckets), placed)
     places = windows.filter("window is null").drop("window").unionByName(later)
-    return dealt(places).mapInArrow(_by_document, "doc_id long, places array<int>")
+    return dealt(places, buckets).mapInArrow(_by_document, "doc_id long, places array<int>")
 
 
 def _with_places(texts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,16 +8,18 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spindlewise.llm import jaccard_join
+from spindlewise.llm import bundles, jaccard_join
 from spindlewise.llm.decontaminate import benchmark_leaks
 from spindlewise.llm.jaccard_join import jaccard_components
 from spindlewise.llm.jobs import digest_words
 from spindlewise.llm.language_model import score_texts
-from spindlewise.llm.repeated_passages import remove_repeated_passages
+from spindlewise.llm.repeated_passages import _short_windows, remove_repeated_passages, repeated_places
 
 LOWER = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
 SCHEMA = "doc_id long, text string, node string, n int"  # the last two clash with internal names
@@ -101,6 +103,16 @@ def test_repeated_passages_match_all_windows(docs, texts, width):
     assert got == without_repeats(texts, width)
 
 
+def test_much_text_is_compared_in_more_and_smaller_parts(docs, monkeypatch):
+    monkeypatch.setattr(bundles, "PARTITION_BYTES", 5_000)
+    assert repeated_places(docs.select("doc_id", "text"), 13).rdd.getNumPartitions() > 20
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(9_999)}" for _ in range(60_000)) for _ in range(50)]
+    batch = pa.record_batch([pa.array(range(50), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    sizes = [len(b["window"].flatten()) for b in _short_windows([7, 13], SimpleNamespace(value=[]), 4)([batch])]
+    assert len(sizes) > 1 and max(sizes) < 600_000 < sum(sizes)
+
+
 def test_very_long_texts_are_compared_as_a_whole(spark):
     rng = random.Random(0)
     long = [f"w{rng.randrange(50_000)}" for _ in range(400_000)]  # over two slices of text
