@@ -105,7 +105,7 @@ def test_repeated_passages_match_all_windows(docs, texts, width):
 
 def test_much_text_is_compared_in_more_and_smaller_parts(docs, monkeypatch):
     monkeypatch.setattr(bundles, "PARTITION_BYTES", 5_000)
-    assert repeated_places(docs.select("doc_id", "text"), 13).rdd.getNumPartitions() > 20
+    assert repeated_places(docs.filter("doc_id IS NOT NULL").select("doc_id", "text"), 13).rdd.getNumPartitions() > 20
     rng = random.Random(1)
     texts = [" ".join(f"w{rng.randrange(9_999)}" for _ in range(60_000)) for _ in range(50)]
     batch = pa.record_batch([pa.array(range(50), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
