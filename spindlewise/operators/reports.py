@@ -126,33 +126,24 @@ def overheat_episodes(labelled: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Runs of overheating readings per machine, split where consecutive
     overheats are more than ``gap_minutes`` apart.
 
-    Two levels: gaps and episode starts are found inside (machine, day)
-    partitions; the previous day's last overheat and last episode start come
-    from a per-(machine, day) summary, which is windowed per machine instead
-    of the readings.
+    Readings are joined into runs per (machine, day) first, then these runs
+    across midnight. So the window over a whole machine holds runs, which are
+    few, as they start more than ``gap_minutes`` apart within a day. Readings
+    without a machine or an instant are left out.
     """
-    gap = gap_minutes * 60 * 1_000_000
-    hot = labelled.filter(F.col("overheat") == 1).select(
-        "machine_id", "ts", "spindle_temp", day_bucket("ts").alias("day"), epoch_micros("ts").alias("_m"))
-    in_day = Window.partitionBy("machine_id", "day").orderBy("_m")
-    hot = hot.withColumn("_prev", F.lag("_m").over(in_day))
-    days = hot.groupBy("machine_id", "day").agg(F.max("_m").alias("_last"))
-    by_day = Window.partitionBy("machine_id").orderBy("day")
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day))
-    hot = hot.join(days.select("machine_id", "day", "_prev_day_last"), ["machine_id", "day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    hot = hot.withColumn("_start", F.when(prev.isNull() | (F.col("_m") - prev > gap), F.col("_m")))
-    run = in_day.rowsBetween(Window.unboundedPreceding, 0)
-    hot = hot.withColumn("_start_in_day", F.last("_start", ignorenulls=True).over(run))
-    starts = hot.groupBy("machine_id", "day").agg(F.max("_start").alias("_day_start"))
-    carried = starts.withColumn("_carry", F.last("_day_start", ignorenulls=True).over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    hot = hot.join(carried.select("machine_id", "day", "_carry"), ["machine_id", "day"])
-    hot = hot.withColumn("_episode", F.coalesce("_start_in_day", "_carry"))
-    return hot.groupBy("machine_id", "_episode").agg(
-        F.min("ts").alias("started"), F.max("ts").alias("ended"),
-        F.count(F.lit(1)).alias("readings"), F.max("spindle_temp").alias("max_temp"),
-    ).select("machine_id", "started", "ended", "readings", "max_temp")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("started")
+        close = F.coalesce(F.col("started") <= F.lag("ended").over(order) + gap, F.lit(False))
+        return parts.withColumn("_first", F.when(~close, F.col("started"))).withColumn("_run", F.max("_first").over(order)).groupBy(
+            *keys, "_run").agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                               F.sum("readings").alias("readings"), F.max("max_temp").alias("max_temp"))
+
+    hot = labelled.filter((F.col("overheat") == 1) & F.col("machine_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "machine_id", day_bucket("ts").alias("_day"), F.col("ts").alias("started"), F.col("ts").alias("ended"),
+        F.lit(1).alias("readings"), F.col("spindle_temp").alias("max_temp"))
+    return joined(joined(hot, "machine_id", "_day"), "machine_id").select("machine_id", "started", "ended", "readings", "max_temp")
 
 
 def approx_sensor_quantiles(readings: DataFrame, sensors: list[str], accuracy: int = 10_000) -> DataFrame:

@@ -109,6 +109,15 @@ def test_episodes_across_midnight_match_brute_force(spark):
     assert got == sorted(tuple(w) for w in want)
 
 
+def test_episodes_read_their_input_once_and_leave_out_rows_without_a_key(spark):
+    late, early = T(2026, 1, 1, 23, 50), T(2026, 1, 2, 0, 10)
+    rows = [("M", late, 90.0, 1), ("M", late, 90.0, 1), ("M", early, None, 1), ("M", T(2026, 1, 2, 0, 41), None, 1),
+            (None, late, 99.0, 1), ("M", None, 99.0, 1), ("M", T(2026, 1, 2, 0, 20), 99.0, None), ("N", early, 99.0, 0)]
+    found = reports.overheat_episodes(spark.createDataFrame(rows, "machine_id string, ts timestamp_ntz, spindle_temp double, overheat int"))
+    assert {tuple(r) for r in found.collect()} == {("M", late, early, 3, 90.0), ("M", T(2026, 1, 2, 0, 41), T(2026, 1, 2, 0, 41), 1, None)}
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_tool_wear_and_repeat_bearing(spark):
     t = T(2026, 1, 10)
     readings = _readings(spark, [("M", t - dt.timedelta(days=8), 1.0, 0.9), ("M", t - dt.timedelta(hours=2), 1.0, 0.8),
