@@ -10,6 +10,8 @@ import statistics
 import pytest
 
 from spindlewise.operators import intervals, knowledge, mending, precursors, reports
+from spindlewise.plans import jobs
+from tests.conftest import data_dir
 
 START = dt.datetime(2026, 1, 5, 20)
 LABELLED = "machine_id string, ts timestamp_ntz, overheat int"
@@ -72,6 +74,22 @@ def test_signals_before_episodes_match_brute_force(spark):
     assert all(math.isclose(r.mean_score, statistics.mean(want[r.sensor, r.hours_before]), abs_tol=1e-9) for r in got)
 
 
+def test_signals_count_repeats_and_readings_without_an_instant_set_the_level_only(spark):
+    rows = [("M", _at(1), 1.0), ("M", _at(1), 1.0), ("M", _at(2), None), ("M", None, 4.0), (None, _at(1), 9.0), ("N", _at(1), 5.0)]
+    starts = [("M", _at(1.5)), ("M", _at(1.5)), ("M", None), (None, _at(1.5)), ("N", _at(1.5))]
+    got = precursors.signals_before(spark.createDataFrame(rows, "machine_id string, ts timestamp_ntz, temp double"),
+                                    spark.createDataFrame(starts, "machine_id string, started timestamp_ntz"), ["temp"]).collect()
+    assert [tuple(r) for r in got] == [("temp", 1, 4, pytest.approx(-1 / math.sqrt(3)))]
+
+
+def test_signals_before_overheats_shuffle_all_measures_of_a_reading_once(spark):
+    found = jobs.signals_before_overheat(spark, data_dir("sf0.001"))
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [reading_id") == 2  # all measures, and the temperatures of labelled readings
+    assert "ReusedExchange" in plan
+
+
 def test_an_overheat_counts_once_for_a_component_and_those_above(spark):
     parts = [("Bearing", "Spindle"), ("Seal", "Spindle"), ("Spindle", "CNC Mill M1"), ("Pump", "CNC Mill M2"), ("Pump", "Frame"), ("Frame", "Pump")]
     hierarchy = knowledge.component_hierarchy(spark.createDataFrame(parts, "name string, parent_component string"))
