@@ -41,3 +41,15 @@ def test_infinite_values_and_ties_are_narrowed_too(spark, monkeypatch):
     for q in qs:
         low, high = (values[rank(q * 1999)] for rank in (math.floor, math.ceil))
         assert got[q] == pytest.approx(low if low == high else low + q * 1999 % 1 * (high - low), rel=1e-12)
+
+
+@pytest.mark.parametrize("final_rows, counted", [(200, 0), (100, 2)])
+def test_a_sketch_leaves_few_rows_between_its_bounds(spark, monkeypatch, final_rows, counted):
+    """Each search is counted exactly at most once more, and only if more rows than wanted lie within the error of a sketch."""
+    calls, settle = [], quantiles._Search.settle
+    monkeypatch.setattr(quantiles, "FINAL_ROWS", final_rows)
+    monkeypatch.setattr(quantiles._Search, "settle", lambda *args: calls.append(args) or settle(*args))
+    df = spark.range(200_001, numPartitions=8).selectExpr("'a' AS g", "CAST(id * 77777 % 200001 AS double) AS v")
+    got = {r.q: r.value for r in quantiles.exact_quantiles(df, "g", "v", [0.25, 0.5]).collect()}
+    assert got == {0.25: 50_000.0, 0.5: 100_000.0}
+    assert len(calls) == counted
