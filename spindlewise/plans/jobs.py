upsert_telemetry_batch: read a batch once when merging it

Symptom: merging a batch of readings into the saved table scanned and validated the whole source of the batch twice.
Evidence: upsert_telemetry_batch read 22.5 million rows for 3.0 million readings; each of its two merges scanned the source once for the quarantine and once for the good rows.
Fix: save the batch first instead of its de-duplicated rows, and take the quarantine, the touched days and the updates from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 1187 s, shuffle 6.73 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.21 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5516 -> 5270 s, shuffle 41.22 -> 37.51 GB, spill 0.00 -> 0.00 GB, read 38.70 -> 25.43 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1249 -> 1250 s, shuffle 6.56 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 4.13 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -632,15 +632,17 @@ def merge_reading_batch(spark: SparkSession, clean_table: str, batch_raw: DataFr
     Bad batch rows go to ``quarantine_path``; good rows replace a stored
     reading of the same (machine_id, ts) only when delivered later (then
     larger reading_id); new keys are inserted; nothing is deleted. Re-running
-    the same batch leaves the table unchanged.
+    the same batch leaves the table unchanged. The batch is read once and saved
+    for the steps that need it.
     """
     from spindlewise.operators.upsert import merge_into
 
-    split = validate_telemetry(batch_raw)
+    split = validate_telemetry(cut_lineage(batch_raw))
     split.rejected.write.mode("overwrite").parquet(quarantine_path)
+    days = [r[0] for r in split.good.select(day_bucket("ts")).distinct().collect()]
     updates = dedupe_readings(split.good).withColumn("day", day_bucket("ts"))
     merge_into(spark, clean_table, updates, ["machine_id", "ts"], ["received_at", "reading_id"],
-               CLEAN_READING_COLUMNS, "day", CLEAN_TABLE_SCHEMA)
+               CLEAN_READING_COLUMNS, "day", CLEAN_TABLE_SCHEMA, days)
     return {"rejected": spark.read.parquet(quarantine_path).count()}
 
 
